@@ -93,3 +93,21 @@ def ledger_from_rows(spark: SparkSession, users=(), categories=(), transactions=
 def frame_from_rows(spark: SparkSession, name: str, rows) -> DataFrame:
     """Build one table of the declared schema `name` from literal rows."""
     return spark.createDataFrame(list(rows), schemas.TABLES[name])
+
+
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed from that folder; a
+    table stored as a single file is streamed from its parent folder, filtered
+    to that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(table_path(path, name))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(target).isDirectory():
+        return reader.parquet(table_path(path, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
