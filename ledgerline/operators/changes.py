@@ -194,19 +194,19 @@ def audit_drift(transactions: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 AUDIT_DRIFT_SQL = """
-WITH latest AS (
-  SELECT transaction_id, arg_max(action_type, audit_id) AS action_type,
-         arg_max(new_amount, audit_id) AS new_amount, arg_max(new_category_id, audit_id) AS new_category_id,
-         count(*) AS n
-  FROM transaction_audit_log GROUP BY transaction_id),
+WITH ranked AS (
+  SELECT transaction_id, action_type, new_amount, new_category_id,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY audit_id DESC) AS rn
+  FROM transaction_audit_log),
+latest AS (SELECT * FROM ranked WHERE rn = 1),
 stored AS (SELECT DISTINCT transaction_id, amount, category_id FROM ledger_transactions)
 SELECT s.transaction_id, s.amount, s.category_id,
-       CASE WHEN l.n IS NULL THEN 'no_audit'
+       CASE WHEN l.rn IS NULL THEN 'no_audit'
             WHEN upper(l.action_type) = 'DELETE' THEN 'deleted_but_present'
             ELSE 'mismatch' END AS issue,
        l.new_amount AS audit_amount, l.new_category_id AS audit_category_id
 FROM stored s LEFT JOIN latest l ON l.transaction_id = s.transaction_id
-WHERE l.n IS NULL OR upper(l.action_type) = 'DELETE'
+WHERE l.rn IS NULL OR upper(l.action_type) = 'DELETE'
    OR (upper(l.action_type) IN ('INSERT', 'UPDATE')
        AND (s.amount IS DISTINCT FROM l.new_amount OR s.category_id IS DISTINCT FROM l.new_category_id))
 """
