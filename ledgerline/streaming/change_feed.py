@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import changes
 from ledgerline.sources import schemas
@@ -38,7 +39,7 @@ def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame,
     version.write("base", changes.reduce_stored(transactions))
     spark = store.spark
     version.write("feed_log", spark.createDataFrame([], schemas.CHANGE_FEED))
-    overlay_schema = schemas.TRANSACTIONS.add("present", "boolean")
+    overlay_schema = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("present", T.BooleanType(), True)])
     version.write("overlay", spark.createDataFrame([], overlay_schema))
     version.write("feed_audit", spark.createDataFrame([], schemas.AUDIT_LOG))
     version.reference("stored_audit", audit_path, schemas.AUDIT_LOG)
@@ -73,8 +74,6 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def _read_parts(spark: SparkSession, entry: dict) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType.fromJson(entry["schema"])
     return spark.read.schema(schema).parquet(*entry["parts"]) if entry["parts"] else spark.createDataFrame([], schema)
 
