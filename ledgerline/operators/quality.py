@@ -75,14 +75,16 @@ def check_lengths(ledger: Ledger) -> DataFrame:
                                  extra=lambda d: [F.col("_lengths")])
         frames.append(frame.select("table_name", "row_id", "column_name",
                                    F.element_at("_lengths", F.col("column_name")).cast("int").alias("length")))
-    return _union(frames).distinct().select("table_name", "row_id", "column_name", F.lit("length").alias("rule"),
-                                            "length")
+    # A repeated id with two overlong values reports the longer one, so the key stays unique.
+    return _union(frames).groupBy("table_name", "row_id", "column_name").agg(
+        F.max("length").alias("length")).select("table_name", "row_id", "column_name", F.lit("length").alias("rule"),
+                                                "length")
 
 
 CHECK_LENGTHS_SQL = " UNION ".join(
     f"SELECT '{table}' AS table_name, {schemas.RULE_TABLES[table][1]} AS row_id, '{c}' AS column_name, "
-    f"'length' AS rule, CAST(length({c}) AS INTEGER) AS length FROM {schemas.RULE_TABLES[table][0]} "
-    f"WHERE length({c}) > {n}"
+    f"'length' AS rule, CAST(MAX(length({c})) AS INTEGER) AS length FROM {schemas.RULE_TABLES[table][0]} "
+    f"WHERE length({c}) > {n} GROUP BY {schemas.RULE_TABLES[table][1]}"
     for table, limits in schemas.LENGTH_LIMITS.items() for c, n in limits.items()
 )
 
