@@ -46,11 +46,26 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """Result of replaying a feed: the final table and the audit rows of the effective changes."""
+    """Result of replaying a feed.
 
-    table: DataFrame
-    changes: DataFrame
+    `untouched` holds the stored rows of ids the feed never names, `touched_final`
+    the final state of every id it names (with a `present` flag), and `changes`
+    one row per effective feed row. `table` is the final transactions table.
+    """
+
+    untouched: DataFrame
     touched_final: DataFrame
+    changes: DataFrame
+
+    @property
+    def table(self) -> DataFrame:
+        return self.untouched.select(*TXN_COLUMNS).unionByName(
+            self.touched_final.where(F.col("present")).select(*TXN_COLUMNS))
+
+    def materialize(self) -> "Replay":
+        """Checkpoint the replayed part (it is small: only the ids the feed touches), so that
+        writing the table and the audit rows does not replay the feed twice."""
+        return Replay(self.untouched, self.touched_final.checkpoint(), self.changes.checkpoint())
 
     def audit_rows(self, audit_id_base: int) -> DataFrame:
         """The change rows as audit log rows, audit_id = audit_id_base + seq."""
@@ -73,10 +88,18 @@ def _events(base: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.unionByName(changes)
 
 
-def replay_changes(base: DataFrame, feed: DataFrame) -> Replay:
-    """Replay `feed` (one row per seq) onto `base` (one row per transaction_id)."""
+def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False) -> Replay:
+    """Replay `feed` (one row per seq) onto the stored rows.
+
+    With reduced=False the stored rows are first reduced to one per id; the
+    reduction is per id, so touched and untouched ids are split first and the
+    replay itself only ever sees the touched ones.
+    """
     touched = feed.select("transaction_id").distinct()
-    touched_base = base.join(touched, "transaction_id", "left_semi")
+    touched_base = stored.join(touched, "transaction_id", "left_semi")
+    untouched = stored.join(touched, "transaction_id", "left_anti")
+    if not reduced:
+        touched_base, untouched = reduce_stored(touched_base), reduce_stored(untouched)
     events = _events(touched_base, feed)
 
     order = Window.partitionBy("transaction_id").orderBy("_src", "seq")
@@ -132,26 +155,22 @@ def replay_changes(base: DataFrame, feed: DataFrame) -> Replay:
         F.col("_created").alias("created_at"),
         F.col("_updated").alias("updated_at"),
     )
-    untouched = base.join(touched, "transaction_id", "left_anti")
-    table = untouched.select(*TXN_COLUMNS).unionByName(
-        touched_final.where(F.col("present")).select(*TXN_COLUMNS)
-    )
-    return Replay(table=table, changes=changes, touched_final=touched_final)
+    return Replay(untouched=untouched, touched_final=touched_final, changes=changes)
 
 
 def apply_change_feed(transactions: DataFrame, feed: DataFrame) -> Replay:
     """Replay the whole feed, in seq order, onto the stored transactions reduced to one row per id."""
-    return replay_changes(reduce_stored(transactions), distinct_feed(feed))
+    return replay_changes(transactions, distinct_feed(feed))
 
 
 def update_transactions(transactions: DataFrame, feed: DataFrame) -> Replay:
     """Apply only the feed's UPDATE rows, in seq order, as keyed updates."""
-    return replay_changes(reduce_stored(transactions), distinct_feed(feed.where(F.col("op") == "UPDATE")))
+    return replay_changes(transactions, distinct_feed(feed.where(F.col("op") == "UPDATE")))
 
 
 def delete_transactions(transactions: DataFrame, feed: DataFrame) -> Replay:
     """Remove the stored transactions named by the feed's DELETE rows (first DELETE by seq is logged)."""
-    return replay_changes(reduce_stored(transactions), distinct_feed(feed.where(F.col("op") == "DELETE")))
+    return replay_changes(transactions, distinct_feed(feed.where(F.col("op") == "DELETE")))
 
 
 def max_id(df: DataFrame, column: str) -> int:

@@ -28,7 +28,7 @@ def _store(spark: SparkSession, out: str | None, job: str) -> VersionedStore:
 def _publish_changes(spark: SparkSession, path: str, out: str | None, job: str, replay) -> DataFrame:
     ledger = load_ledger(spark, path)
     feed = read_table(spark, path, "transaction_feed")
-    result = replay(ledger.transactions, feed)
+    result = replay(ledger.transactions, feed).materialize()
     store = _store(spark, out, job)
     version = store.begin()
     version.write("transactions", result.table)
@@ -142,13 +142,18 @@ def register_views(ledger: Ledger) -> list[str]:
     return list(VIEWS)
 
 
+def _output_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def publish_ledger(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Publish the four tables as one store version, transactions partitioned by txn_month.
 
     Every table is read with its declared schema first, so a missing column or
     another type fails before anything is written. Transactions are clustered by
-    month, user and date inside each task, which keeps row-group statistics tight
-    for user and date filters. The views are registered over the published copy.
+    month, user and date, which keeps the file count per month small and the
+    row-group statistics tight for user and date filters. The views are
+    registered over the published copy.
     """
     ledger = load_ledger(spark, path)
     store = _store(spark, out, "publish_ledger")
@@ -158,7 +163,10 @@ def publish_ledger(spark: SparkSession, path: str, out: str | None = None) -> Da
     version.write("audit_log", ledger.audit)
     txn = ledger.transactions.withColumn(
         "txn_month", (F.year("transaction_date") * 100 + F.month("transaction_date")).cast("int"))
-    version.write("transactions", txn.sortWithinPartitions("txn_month", "user_id", "transaction_date"),
+    # Range partitioning on (month, user, date) gives each task a contiguous slice, so a month is
+    # written by few tasks (few files), and a hot user's month still splits across tasks by date.
+    clustered = txn.repartitionByRange(_output_partitions(spark), "txn_month", "user_id", "transaction_date")
+    version.write("transactions", clustered.sortWithinPartitions("txn_month", "user_id", "transaction_date"),
                   partition_by=["txn_month"])
     snapshot = version.commit({"job": "publish_ledger"})
     published = Ledger(

@@ -63,7 +63,7 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
         return
     history = feed_log.join(touched, "transaction_id", "left_semi")
     base = current.read("base").join(touched, "transaction_id", "left_semi")
-    replay = changes.replay_changes(base, history)
+    replay = changes.replay_changes(base, history, reduced=True).materialize()
     overlay = current.read("overlay").join(touched, "transaction_id", "left_anti").unionByName(
         replay.touched_final.select(*TXN_COLUMNS, "present"))
     audit = current.read("feed_audit").join(touched, "transaction_id", "left_anti").unionByName(
