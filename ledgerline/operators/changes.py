@@ -32,9 +32,14 @@ AUDIT_COLUMNS = tuple(schemas.AUDIT_LOG.fieldNames())
 
 
 def reduce_stored(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id: the latest updated_at, then the larger amount (NULL loses)."""
+    """One row per transaction_id: the latest updated_at, then the larger amount (NULL loses).
+
+    The remaining columns break any further tie, so a recomputed task picks the same row.
+    """
     order = Window.partitionBy("transaction_id").orderBy(
-        F.col("updated_at").desc_nulls_last(), F.col("amount").desc_nulls_last()
+        F.col("updated_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("created_at", "user_id", "category_id", "transaction_date", "type",
+                                               "description")]
     )
     return transactions.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -12,11 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
+from ledgerline.functions.dates import in_days
 from ledgerline.operators.guards import GRANULARITIES, TXN_TYPE_OPTIONS
 from ledgerline.operators.timeseries import period_key
 from ledgerline.sources.ledger import Ledger
 
 
+def _date_envelope(transactions: DataFrame, served: DataFrame, first: str, last: str) -> DataFrame:
+    """Keep only transactions dated within the span of all served requests.
+
+    One aggregation over the (small) request table gives the span, which then
+    reaches the Parquet scan as a pushed filter; no request is served from rows
+    outside it, so results are unchanged.
+    """
+    span = served.agg(F.min(first).alias("lo"), F.max(last).alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return transactions.where(F.lit(False))
+    return transactions.where(in_days("transaction_date", span["lo"], span["hi"]))
+
+
 def _known_user(requests: DataFrame, ledger: Ledger) -> DataFrame:
     return requests.join(ledger.users.select("user_id"), "user_id", "left_semi")
 
@@ -51,7 +65,8 @@ def category_totals_for_requests(ledger: Ledger, requests: DataFrame) -> DataFra
                                     F.col("type").alias("category_type"))
     wanted = served.join(cats, "user_id").where(
         (F.col("txn_type") == "both") | (F.col("category_type") == F.col("txn_type")))
-    daily = ledger.transactions.groupBy(
+    facts = _date_envelope(ledger.transactions, served, "start_date", "end_date")
+    daily = facts.groupBy(
         "category_id", F.col("type").alias("_type"), F.to_date("transaction_date").alias("_day")
     ).agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     cond = (
@@ -91,8 +106,8 @@ def balance_over_time_for_requests(ledger: Ledger, requests: DataFrame) -> DataF
     days = served.select("request_id", "user_id", "granularity",
                          F.explode(F.sequence("start_date", "end_date")).alias("_day"))
     days = days.withColumn("period_key", period_key(F.col("granularity"), F.col("_day")))
-    daily = ledger.transactions.groupBy("user_id", F.to_date("transaction_date").alias("_day")).agg(
-        *money.flow_sums())
+    facts = _date_envelope(ledger.transactions, served, "start_date", "end_date")
+    daily = facts.groupBy("user_id", F.to_date("transaction_date").alias("_day")).agg(*money.flow_sums())
     return days.join(daily, ["user_id", "_day"], "left").groupBy("request_id", "granularity", "period_key").agg(
         F.min("_day").alias("period_start"),
         F.max("_day").alias("period_end"),
@@ -106,7 +121,11 @@ def monthly_reports_for_requests(ledger: Ledger, requests: DataFrame, n: int = 1
     """Per served monthly_report request, the four report sections stacked with a `section` label."""
     served = served_monthly_reports(requests, ledger).select(
         "request_id", "user_id", "report_year", "report_month")
-    t = ledger.transactions.withColumn("report_year", F.year("transaction_date")).withColumn(
+    months = served.where(F.col("report_month").between(1, 12) & F.col("report_year").between(1, 9999)).select(
+        F.make_date("report_year", "report_month", F.lit(1)).alias("_first"),
+        F.last_day(F.make_date("report_year", "report_month", F.lit(1))).alias("_last"))
+    t = _date_envelope(ledger.transactions, months, "_first", "_last")
+    t = t.withColumn("report_year", F.year("transaction_date")).withColumn(
         "report_month", F.month("transaction_date"))
     per_user_month = t.groupBy("user_id", "report_year", "report_month").agg(*money.flow_sums("total_"))
     users = ledger.users.select("user_id", "username", "full_name")

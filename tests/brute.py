@@ -20,14 +20,17 @@ def _none(v):
 
 
 def reduce_stored(rows: list[dict]) -> dict:
-    """One row per id: the latest updated_at, then the larger amount (None loses)."""
+    """One row per id: the latest updated_at, then the larger amount (None loses), then the
+    smaller created_at, user_id, category_id, transaction_date, type and description, None last."""
+    ordered = list(rows)
+    for col in ("description", "type", "transaction_date", "category_id", "user_id", "created_at"):
+        ordered.sort(key=lambda r, c=col: (r[c] is None, r[c] if r[c] is not None else 0))
+    for col in ("amount", "updated_at"):
+        ordered.sort(key=lambda r, c=col: (r[c] is not None, r[c] if r[c] is not None else 0), reverse=True)
     best = {}
-    for r in rows:
-        k = r["transaction_id"]
-        key = (r["updated_at"] is not None, r["updated_at"], r["amount"] is not None, r["amount"] or 0)
-        if k not in best or key > best[k][0]:
-            best[k] = (key, r)
-    return {k: dict(v[1]) for k, v in best.items()}
+    for r in ordered:
+        best.setdefault(r["transaction_id"], dict(r))
+    return best
 
 
 def replay(stored: list[dict], feed: list[dict]):

@@ -108,3 +108,55 @@ def test_ingest_ids_follow_line_order(spark):
     accepted = sorted((r.line_id, r.transaction_id) for r in out if r.status == "accepted")
     assert [t for _, t in accepted] == list(range(1001, 1001 + len(accepted)))
     assert all(r.transaction_id is None and r.amount is None for r in out if r.status == "rejected")
+
+
+def _fold(text):
+    import unicodedata
+
+    return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c)).casefold()
+
+
+def test_unique_ignores_case_and_accents(spark):
+    ledger = load_ledger(spark, data_dir("odd"))
+    want = set()
+    specs = [("users", ledger.users, "username", [], "user_id"), ("users", ledger.users, "email", [], "user_id"),
+             ("categories", ledger.categories, "name", ["user_id", "type"], "category_id")]
+    for table, df, col, exact, id_col in specs:
+        groups = {}
+        for r in df.collect():
+            if r[col] is not None:
+                groups.setdefault((_fold(r[col]),) + tuple(r[e] for e in exact), []).append(r[id_col])
+        want |= {(table, i, col) for ids in groups.values() if len(ids) > 1 for i in ids}
+    got = {(r.table_name, r.row_id, r.column_name) for r in quality.check_unique(ledger).collect()}
+    assert got == want and got
+
+
+def test_landing_types_against_python_parsing(spark):
+    import re
+
+    lines = read_table(spark, data_dir("odd"), "transaction_landing")
+
+    def amount_bad(s):
+        m = re.fullmatch(r"[+-]?([0-9]+)(\.[0-9]{1,2})?", s)
+        return m is None or int(m.group(1)) >= 10 ** 10
+
+    def date_bad(s):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", s):
+                try:
+                    dt.datetime.strptime(s, fmt)
+                    return False
+                except ValueError:
+                    continue
+        return True
+
+    want = set()
+    for r in lines.collect():
+        if r.amount_text is not None and amount_bad(r.amount_text.strip()):
+            want.add((r.line_id, "amount_text"))
+        if r.date_text is not None and date_bad(r.date_text.strip()):
+            want.add((r.line_id, "date_text"))
+        if r.description is not None and len(r.description.strip()) > 255:
+            want.add((r.line_id, "description"))
+    got = {(r.line_id, r.column_name) for r in quality.check_landing_types(lines).collect()}
+    assert got == want and got
