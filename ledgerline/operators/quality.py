@@ -289,18 +289,25 @@ WHERE t.user_id <> c.user_id
 TRANSACTION_RULES = ("required", "enum", "positive", "length", "duplicate_id", "user_fk", "category_fk", "type_match")
 
 
-def tag_transactions(ledger: Ledger) -> DataFrame:
-    """Every stored transaction row with `status` and the list of rules it breaks (`reasons`).
+def tag_transaction_rows(rows: DataFrame, users: DataFrame, categories: DataFrame,
+                         existing_ids: DataFrame | None = None) -> DataFrame:
+    """Every row with `status` and the list of rules it breaks (`reasons`).
 
+    duplicate_id holds for an id on two or more rows, or on a row of
+    `existing_ids` (the ids already stored, when `rows` is a batch to add).
     Duplicate ids are found with a map-side combined count per id joined back,
     and the user and category lookups are left joins on unique keys, so repeated
     rows keep their multiplicity.
     """
-    t = ledger.transactions
-    counts = t.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    users = ledger.users.select("user_id", F.lit(True).alias("_user_ok"))
-    cats = ledger.categories.select("category_id", F.col("type").alias("_category_type"), F.lit(True).alias("_cat_ok"))
-    joined = t.join(counts, "transaction_id", "left").join(users, "user_id", "left").join(cats, "category_id", "left")
+    ids = rows.select("transaction_id")
+    if existing_ids is not None:
+        ids = ids.unionByName(existing_ids.select("transaction_id"))
+    counts = ids.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    user_ok = users.select("user_id", F.lit(True).alias("_user_ok")).dropDuplicates(["user_id"])
+    cats = categories.select("category_id", F.col("type").alias("_category_type"),
+                             F.lit(True).alias("_cat_ok")).dropDuplicates(["category_id"])
+    joined = rows.join(counts, "transaction_id", "left").join(user_ok, "user_id", "left").join(
+        cats, "category_id", "left")
     checks = {
         "required": F.col("category_id").isNull() | F.col("amount").isNull() | F.col("transaction_date").isNull()
         | F.col("type").isNull(),
@@ -313,9 +320,41 @@ def tag_transactions(ledger: Ledger) -> DataFrame:
         "type_match": F.lower("type") != F.lower("_category_type"),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in TRANSACTION_RULES]))
+    keep = [c for c in rows.columns]
     return joined.withColumn("reasons", reasons).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-    ).select(*schemas.TRANSACTIONS.fieldNames(), "status", "reasons")
+    ).select(*keep, "status", "reasons")
+
+
+def tag_transactions(ledger: Ledger) -> DataFrame:
+    """Every stored transaction row with `status` and the list of rules it breaks."""
+    return tag_transaction_rows(ledger.transactions, ledger.users, ledger.categories).select(
+        *schemas.TRANSACTIONS.fieldNames(), "status", "reasons")
+
+
+class Rejected(ValueError):
+    """A batch holds rows that break the ledger's rules; nothing of it was admitted."""
+
+
+def admit_transactions(ledger: Ledger, batch: DataFrame, on_error: str = "raise"):
+    """Check a batch of new transaction rows against the rules and the stored ledger.
+
+    on_error='raise' rejects the whole batch when any row fails, as a failed
+    statement does, and otherwise returns the rows; 'quarantine' returns
+    (accepted rows, rejected rows with reasons). Ids count as duplicates when
+    they repeat within the batch or are already stored.
+    """
+    if on_error not in ("raise", "quarantine"):
+        raise ValueError("on_error must be 'raise' or 'quarantine'")
+    tagged = tag_transaction_rows(batch, ledger.users, ledger.categories, ledger.transactions)
+    rejected = tagged.where(F.col("status") == "rejected")
+    accepted = tagged.where(F.col("status") == "accepted").drop("status", "reasons")
+    if on_error == "raise":
+        first = rejected.select("transaction_id", "reasons").first()
+        if first is not None:
+            raise Rejected(f"transaction {first.transaction_id} breaks {', '.join(first.reasons)}")
+        return accepted
+    return accepted, rejected
 
 
 def check_landing_types(landing: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import guards, quality
+from ledgerline.operators import guards, inserts, quality
 from ledgerline.session import new_run_dir
 from ledgerline.sources.ledger import load_ledger, read_table
 from ledgerline.sources.store import VersionedStore
@@ -81,3 +81,8 @@ def quarantine_transactions(spark: SparkSession, path: str, out: str | None = No
     snapshot = version.commit({"job": "quarantine_transactions"})
     return snapshot.read("transactions_by_status").select(
         "transaction_id", "user_id", "category_id", "amount", "status", "reasons")
+
+
+def admit_feed_inserts(spark: SparkSession, path: str) -> DataFrame:
+    """Check the feed's INSERT rows as one batch of new transactions (nothing is written)."""
+    return inserts.admit_feed_inserts(load_ledger(spark, path), read_table(spark, path, "transaction_feed"))
