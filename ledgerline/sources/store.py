@@ -61,10 +61,7 @@ class Snapshot:
         parts = entry["parts"]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if entry.get("partitioned"):
-            return reader.parquet(*parts)
-        return reader.parquet(*parts)
+        return self.spark.read.schema(schema).parquet(*parts)
 
     def parts(self, name: str) -> list:
         return list(self.tables[name]["parts"])

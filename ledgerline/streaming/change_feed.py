@@ -37,11 +37,11 @@ def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame,
         return latest
     version = store.begin()
     version.write("base", changes.reduce_stored(transactions))
-    spark = store.spark
-    version.write("feed_log", spark.createDataFrame([], schemas.CHANGE_FEED))
     overlay_schema = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("present", T.BooleanType(), True)])
-    version.write("overlay", spark.createDataFrame([], overlay_schema))
-    version.write("feed_audit", spark.createDataFrame([], schemas.AUDIT_LOG))
+    # Empty tables are manifests entries without parts; nothing is written for them.
+    version.reference("feed_log", [], schemas.CHANGE_FEED)
+    version.reference("overlay", [], overlay_schema)
+    version.reference("feed_audit", [], schemas.AUDIT_LOG)
     version.reference("stored_audit", audit_path, schemas.AUDIT_LOG)
     return version.commit({"batch_id": -1, "audit_id_base": changes.max_id(audit, "audit_id")})
 
