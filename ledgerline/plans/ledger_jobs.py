@@ -146,32 +146,40 @@ def _output_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def publish_ledger(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Publish the four tables as one store version, transactions partitioned by txn_month.
-
-    Every table is read with its declared schema first, so a missing column or
-    another type fails before anything is written. Transactions are clustered by
-    month, user and date, which keeps the file count per month small and the
-    row-group statistics tight for user and date filters. The views are
-    registered over the published copy.
+def write_ledger(ledger: Ledger, store: VersionedStore, meta: dict | None = None) -> Ledger:
+    """Publish the four tables as one new store version and return them read back.
+
+    Transactions gain txn_month and are stored partitioned by it. Range
+    partitioning on (month, user, date) gives each task a contiguous slice, so a
+    month is written by few tasks (few files), a hot user's month still splits
+    across tasks by date, and row-group statistics stay tight for user and date
+    filters.
     """
-    ledger = load_ledger(spark, path)
-    store = _store(spark, out, "publish_ledger")
+    spark = ledger.transactions.sparkSession
     version = store.begin()
     version.write("users", ledger.users)
     version.write("categories", ledger.categories)
     version.write("audit_log", ledger.audit)
     txn = ledger.transactions.withColumn(
         "txn_month", (F.year("transaction_date") * 100 + F.month("transaction_date")).cast("int"))
-    # Range partitioning on (month, user, date) gives each task a contiguous slice, so a month is
-    # written by few tasks (few files), and a hot user's month still splits across tasks by date.
     clustered = txn.repartitionByRange(_output_partitions(spark), "txn_month", "user_id", "transaction_date")
     version.write("transactions", clustered.sortWithinPartitions("txn_month", "user_id", "transaction_date"),
                   partition_by=["txn_month"])
-    snapshot = version.commit({"job": "publish_ledger"})
-    published = Ledger(
+    snapshot = version.commit(meta or {})
+    return Ledger(
         users=snapshot.read("users"), categories=snapshot.read("categories"),
         transactions=snapshot.read("transactions"), audit=snapshot.read("audit_log"),
     )
+
+
+def publish_ledger(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Publish the four stored tables and register the six analytic views over the published copy.
+
+    Every table is read with its declared schema first, so a missing column or
+    another type fails before anything is written. Returns the published
+    transactions read back, with txn_month.
+    """
+    ledger = load_ledger(spark, path)
+    published = write_ledger(ledger, _store(spark, out, "publish_ledger"), {"job": "publish_ledger"})
     register_views(published)
     return published.transactions.select(*TXN_COLUMNS, "txn_month")
