@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import money
 from ledgerline.functions.dates import (
-    date_literal, day_key, in_days, month_key, python_month_last, python_week_sunday, week_key, week_sunday,
+    date_literal, day_key, in_days, month_key, python_month_last, python_week_sunday, week_key,
 )
 from ledgerline.operators.guards import check_granularity, check_range, require_user
 from ledgerline.sources.ledger import Ledger
