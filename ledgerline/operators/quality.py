@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import text
+from ledgerline.operators.keys import dangling_keys, small_side
 from ledgerline.sources import schemas
 from ledgerline.sources.ledger import Ledger
 
@@ -188,11 +189,13 @@ def check_foreign_keys(ledger: Ledger) -> DataFrame:
     """References that name no existing row, on all six foreign keys; NULL references pass.
 
     An audit row may outlive its transaction when the log holds a DELETE for it.
+    Dangling values are found among the distinct references first; only rows
+    holding one of those (usually few) values are then picked out.
     """
-    user_ids = ledger.users.select(F.col("user_id").alias("_ref"))
-    category_ids = ledger.categories.select(F.col("category_id").alias("_ref"))
-    txn_ids = ledger.transactions.select(F.col("transaction_id").alias("_ref"))
-    deleted = ledger.audit.where(F.upper("action_type") == "DELETE").select(F.col("transaction_id").alias("_ref"))
+    user_ids = ledger.users.select("user_id")
+    category_ids = ledger.categories.select("category_id")
+    txn_ids = ledger.transactions.select("transaction_id")
+    deleted = ledger.audit.where(F.upper("action_type") == "DELETE").select("transaction_id")
     specs = [
         ("categories", ledger.categories, "user_id", [user_ids]),
         ("categories", ledger.categories, "parent_category_id", [category_ids]),
@@ -203,12 +206,10 @@ def check_foreign_keys(ledger: Ledger) -> DataFrame:
     ]
     frames = []
     for table, df, col, parents in specs:
-        refs = df.where(F.col(col).isNotNull()).select(
-            F.col(_id_col(table)).alias("row_id"), F.col(col).alias("_ref")
-        )
-        for parent in parents:
-            refs = refs.join(parent, "_ref", "left_anti")
-        frames.append(refs.select(
+        missing = small_side(dangling_keys(df.select(F.col(col).alias("_ref")), parents))
+        rows = df.select(F.col(_id_col(table)).alias("row_id"), F.col(col).alias("_ref")).join(
+            missing, "_ref", "left_semi")
+        frames.append(rows.select(
             F.lit(table).alias("table_name"), "row_id", F.lit(col).alias("column_name"),
             F.lit("foreign_key").alias("rule"), F.col("_ref").alias("value"),
         ))
@@ -250,12 +251,23 @@ FROM ledger_categories WHERE parent_category_id = category_id
 """
 
 
+def _mismatched_types(transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct (category_id, transaction type, category type) where the types differ, case ignored."""
+    pairs = transactions.select("category_id", F.col("type").alias("transaction_type")).where(
+        F.col("category_id").isNotNull() & F.col("transaction_type").isNotNull()).distinct()
+    cats = categories.select("category_id", F.col("type").alias("category_type"))
+    return pairs.join(cats, "category_id").where(F.lower("transaction_type") != F.lower("category_type"))
+
+
 def check_category_type(ledger: Ledger) -> DataFrame:
-    """Transactions whose type differs, case ignored, from their existing category's type."""
-    cats = ledger.categories.select("category_id", F.col("type").alias("category_type"))
-    return ledger.transactions.select("transaction_id", "category_id", F.col("type").alias("transaction_type")).join(
-        cats, "category_id"
-    ).where(F.lower("transaction_type") != F.lower("category_type")).select(
+    """Transactions whose type differs, case ignored, from their existing category's type.
+
+    The comparison runs on distinct (category, type) pairs; only the rows of
+    mismatching pairs are then picked out, so no lookup touches every row.
+    """
+    bad = small_side(_mismatched_types(ledger.transactions, ledger.categories))
+    rows = ledger.transactions.select("transaction_id", "category_id", F.col("type").alias("transaction_type"))
+    return rows.join(bad, ["category_id", "transaction_type"]).select(
         F.lit("transactions").alias("table_name"), F.col("transaction_id").alias("row_id"),
         F.lit("category_type").alias("rule"), F.lit("Transaction type must match category type").alias("message"),
         "transaction_type", "category_type",
@@ -271,11 +283,17 @@ WHERE lower(t.type) <> lower(c.type)
 
 
 def cross_user_transactions(ledger: Ledger) -> DataFrame:
-    """Transactions booked by one user in a category owned by another."""
+    """Transactions booked by one user in a category owned by another.
+
+    Owners are compared on distinct (user, category) pairs first; only rows of
+    the differing pairs are then picked out.
+    """
     owners = ledger.categories.select("category_id", F.col("user_id").alias("category_user_id"))
-    return ledger.transactions.select("transaction_id", "user_id", "category_id").join(owners, "category_id").where(
-        F.col("user_id") != F.col("category_user_id")
-    ).select("transaction_id", "user_id", "category_id", "category_user_id").distinct()
+    pairs = ledger.transactions.select("user_id", "category_id").where(F.col("category_id").isNotNull()).distinct()
+    crossed = small_side(pairs.join(owners, "category_id").where(F.col("user_id") != F.col("category_user_id")))
+    return ledger.transactions.select("transaction_id", "user_id", "category_id").join(
+        crossed, ["user_id", "category_id"]).select(
+        "transaction_id", "user_id", "category_id", "category_user_id").distinct()
 
 
 CROSS_USER_TRANSACTIONS_SQL = """
@@ -295,35 +313,44 @@ def tag_transaction_rows(rows: DataFrame, users: DataFrame, categories: DataFram
 
     duplicate_id holds for an id on two or more rows, or on a row of
     `existing_ids` (the ids already stored, when `rows` is a batch to add).
-    Duplicate ids are found with a map-side combined count per id joined back,
-    and the user and category lookups are left joins on unique keys, so repeated
-    rows keep their multiplicity.
+    The lookups run on distinct keys: repeated ids, user ids no user holds,
+    category ids no category holds, and (category, type) pairs whose types
+    differ. Each result is a set of bad keys, joined back to the rows as a flag,
+    so the rows themselves are never shuffled for a lookup and keep their
+    multiplicity.
     """
     ids = rows.select("transaction_id")
     if existing_ids is not None:
         ids = ids.unionByName(existing_ids.select("transaction_id"))
-    counts = ids.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    user_ok = users.select("user_id", F.lit(True).alias("_user_ok")).dropDuplicates(["user_id"])
-    cats = categories.select("category_id", F.col("type").alias("_category_type"),
-                             F.lit(True).alias("_cat_ok")).dropDuplicates(["category_id"])
-    joined = rows.join(counts, "transaction_id", "left").join(user_ok, "user_id", "left").join(
-        cats, "category_id", "left")
+    repeated = small_side(ids.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(
+        F.col("_copies") > 1).select("transaction_id", F.lit(True).alias("_dup")))
+    lost_users = small_side(dangling_keys(rows.select("user_id"), [users.select("user_id")]).withColumn(
+        "_no_user", F.lit(True)))
+    lost_cats = small_side(dangling_keys(rows.select("category_id"), [categories.select("category_id")]).withColumn(
+        "_no_cat", F.lit(True)))
+    bad_types = small_side(_mismatched_types(rows, categories).select(
+        "category_id", F.col("transaction_type").alias("type"), F.lit(True).alias("_bad_type")))
+    joined = (
+        rows.join(repeated, "transaction_id", "left")
+        .join(lost_users, "user_id", "left")
+        .join(lost_cats, "category_id", "left")
+        .join(bad_types, ["category_id", "type"], "left")
+    )
     checks = {
         "required": F.col("category_id").isNull() | F.col("amount").isNull() | F.col("transaction_date").isNull()
         | F.col("type").isNull(),
         "enum": ~F.lower("type").isin(*schemas.TXN_TYPES),
         "positive": F.col("amount") <= F.lit(0),
         "length": F.char_length("description") > F.lit(255),
-        "duplicate_id": F.col("_copies").isNotNull(),
-        "user_fk": F.col("user_id").isNotNull() & F.col("_user_ok").isNull(),
-        "category_fk": F.col("category_id").isNotNull() & F.col("_cat_ok").isNull(),
-        "type_match": F.lower("type") != F.lower("_category_type"),
+        "duplicate_id": F.col("_dup").isNotNull(),
+        "user_fk": F.col("_no_user").isNotNull(),
+        "category_fk": F.col("_no_cat").isNotNull(),
+        "type_match": F.col("_bad_type").isNotNull(),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in TRANSACTION_RULES]))
-    keep = [c for c in rows.columns]
     return joined.withColumn("reasons", reasons).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-    ).select(*keep, "status", "reasons")
+    ).select(*rows.columns, "status", "reasons")
 
 
 def tag_transactions(ledger: Ledger) -> DataFrame:

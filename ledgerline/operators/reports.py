@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import money
 from ledgerline.functions.dates import in_range, month_bounds, ts_literal
 from ledgerline.operators.guards import check_range, check_txn_type, require_user
+from ledgerline.operators.keys import dangling_keys, small_side
 from ledgerline.sources.ledger import Ledger
 
 
@@ -128,11 +129,16 @@ def report_top_transactions(ledger: Ledger, year: int, month: int, n: int = 10,
         require_user(ledger.users, user_id)
     facts = _for_user(month_slice(ledger.transactions, year, month), user_id).select(
         "transaction_id", "user_id", "category_id", "amount", "type", "transaction_date", "description"
-    )
-    names = ledger.categories.select("category_id", F.col("name").alias("category_name"))
-    candidates = facts.join(names, "category_id").join(ledger.users.select("user_id"), "user_id", "left_semi")
+    ).where(F.col("category_id").isNotNull())
+    # Existence is decided on distinct keys, so the rows are never shuffled for a lookup;
+    # the category names are joined after the cut, to at most n rows per user.
+    lost_categories = small_side(dangling_keys(facts.select("category_id"), [ledger.categories.select("category_id")]))
+    lost_users = small_side(dangling_keys(facts.select("user_id"), [ledger.users.select("user_id")]))
+    candidates = facts.join(lost_categories, "category_id", "left_anti").join(lost_users, "user_id", "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("amount").desc_nulls_last(), F.col("transaction_id").asc())
-    return candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).select(
+    top = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    names = ledger.categories.select("category_id", F.col("name").alias("category_name"))
+    return top.join(names, "category_id").select(
         "user_id", "position", "transaction_id", "amount", "type", "transaction_date", "description", "category_name"
     )
 
