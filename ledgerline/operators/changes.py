@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.keys import small_side
 from ledgerline.sources import schemas
 
 VALUE_COLUMNS = ("user_id", "category_id", "amount", "transaction_date", "description", "type")
@@ -100,7 +101,7 @@ def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False) ->
     reduction is per id, so touched and untouched ids are split first and the
     replay itself only ever sees the touched ones.
     """
-    touched = feed.select("transaction_id").distinct()
+    touched = small_side(feed.select("transaction_id").distinct())
     touched_base = stored.join(touched, "transaction_id", "left_semi")
     untouched = stored.join(touched, "transaction_id", "left_anti")
     if not reduced:

@@ -2,8 +2,9 @@
 
 Text is cleaned of surrounding white space, then each line is checked against
 the row rules and the user and category lookups; the failed rules are listed in
-a fixed order. The lookups are left joins on unique keys, so the number of lines
-never changes.
+a fixed order. The lookups run on distinct keys and come back as flags from
+small sets of bad keys, so the number of lines never changes and a hot user's
+lines are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import text
 from ledgerline.functions.ids import assign_ids
+from ledgerline.operators.keys import dangling_keys, small_side
 from ledgerline.sources import schemas
 
 # Rules a landing line can break, in the order they are reported.
@@ -27,32 +29,39 @@ def tag_landing(landing: DataFrame, users: DataFrame, categories: DataFrame) ->
     Adds amount (decimal(12,2)), transaction_date (timestamp_ntz; a NULL date
     means the file's received_at), type (lower case) and the cleaned description.
     """
-    user_ok = users.select("user_id", F.lit(True).alias("_user_ok")).dropDuplicates(["user_id"])
-    cats = categories.select("category_id", F.lower("type").alias("_category_type"),
-                             F.lit(True).alias("_cat_ok")).dropDuplicates(["category_id"])
-    lines = landing.join(user_ok, "user_id", "left").join(cats, "category_id", "left")
     amount_text = text.strip("amount_text")
     date_text = text.strip("date_text")
     type_text = F.lower(text.strip("type_text"))
+    # Lookups on distinct keys; the lines meet only the (size-checked) sets of bad keys.
+    lost_users = small_side(dangling_keys(landing.select("user_id"), [users.select("user_id")]).withColumn(
+        "_no_user", F.lit(True)))
+    lost_cats = small_side(dangling_keys(landing.select("category_id"), [categories.select("category_id")]).withColumn(
+        "_no_cat", F.lit(True)))
+    pairs = landing.select("category_id", type_text.alias("_type")).where(
+        F.col("category_id").isNotNull() & F.col("_type").isin(*schemas.TXN_TYPES)).distinct()
+    bad_types = small_side(pairs.join(categories.select("category_id", F.lower("type").alias("_category_type")),
+                                      "category_id").where(F.col("_type") != F.col("_category_type")).select(
+        "category_id", "_type", F.lit(True).alias("_bad_type")))
+    lines = landing.withColumn("_type", type_text).join(lost_users, "user_id", "left").join(
+        lost_cats, "category_id", "left").join(bad_types, ["category_id", "_type"], "left")
     parsed_amount = text.parse_amount(amount_text)
     parsed_date = text.parse_datetime(date_text)
     lines = lines.select(
-        *landing.columns, "_user_ok", "_cat_ok", "_category_type",
+        *landing.columns, "_no_user", "_no_cat", "_bad_type", "_type",
         parsed_amount.alias("_amount"),
         F.when(date_text.isNull(), F.col("received_at")).otherwise(parsed_date).alias("_date"),
         date_text.isNotNull().alias("_has_date"),
-        type_text.alias("_type"),
         text.strip("description").alias("_description"),
     )
     type_ok = F.col("_type").isin(*schemas.TXN_TYPES)
     checks = {
-        "user_fk": F.col("user_id").isNull() | F.col("_user_ok").isNull(),
-        "category_fk": F.col("category_id").isNull() | F.col("_cat_ok").isNull(),
+        "user_fk": F.col("user_id").isNull() | F.col("_no_user").isNotNull(),
+        "category_fk": F.col("category_id").isNull() | F.col("_no_cat").isNotNull(),
         "amount_format": F.col("_amount").isNull(),
         "positive": F.col("_amount") <= F.lit(0),
         "date_format": F.col("_has_date") & F.col("_date").isNull(),
         "type_value": F.col("_type").isNull() | ~type_ok,
-        "type_match": type_ok & F.col("_cat_ok").isNotNull() & (F.col("_type") != F.col("_category_type")),
+        "type_match": F.col("_bad_type").isNotNull(),
         "length": F.char_length("_description") > F.lit(255),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in LANDING_RULES]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import money
 from ledgerline.functions.dates import in_days
 from ledgerline.operators.guards import GRANULARITIES, TXN_TYPE_OPTIONS
+from ledgerline.operators.keys import dangling_keys, small_side
 from ledgerline.operators.timeseries import period_key
 from ledgerline.sources.ledger import Ledger
 
@@ -150,14 +151,18 @@ def monthly_reports_for_requests(ledger: Ledger, requests: DataFrame, n: int = 1
             F.coalesce(F.col("total_amount"), money.zero_sum()).alias("total_amount"),
             F.coalesce(F.col("transaction_count"), F.lit(0).cast("bigint")).alias("transaction_count"),
         )))
-    names = ledger.categories.select("category_id", F.col("name").alias("category_name"))
-    candidates = served.join(
-        t.select("transaction_id", "user_id", "category_id", "amount", "type", "transaction_date", "description",
-                 "report_year", "report_month"),
-        ["user_id", "report_year", "report_month"],
-    ).join(names, "category_id")
+    # Requested months first (the request set is broadcast when its size allows), then the
+    # category existence check on distinct keys, the per-request cut, and names for the kept rows.
+    wanted = small_side(served.select("request_id", "user_id", "report_year", "report_month"))
+    picked = t.select("transaction_id", "user_id", "category_id", "amount", "type", "transaction_date", "description",
+                      "report_year", "report_month").where(F.col("category_id").isNotNull()).join(
+        wanted, ["user_id", "report_year", "report_month"])
+    lost = small_side(dangling_keys(picked.select("category_id"), [ledger.categories.select("category_id")]))
+    candidates = picked.join(lost, "category_id", "left_anti")
     order = Window.partitionBy("request_id").orderBy(F.col("amount").desc_nulls_last(), F.col("transaction_id"))
-    top = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).select(
+    names = ledger.categories.select("category_id", F.col("name").alias("category_name"))
+    top = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).join(
+        names, "category_id").select(
         "request_id", "user_id", "report_year", "report_month", "position", "transaction_id", "amount", "type",
         "transaction_date", "description", "category_name")
     sections.append(("top_transactions", top))
