@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import changes
+from ledgerline.operators.keys import small_side
 from ledgerline.sources import schemas
 from ledgerline.sources.store import Snapshot, VersionedStore
 
@@ -51,13 +52,17 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
     current = store.latest()
     if current.meta.get("batch_id", -1) >= batch_id:
         return
-    seen = current.read("feed_log").select("seq")
-    new_rows = changes.distinct_feed(batch.select(*schemas.CHANGE_FEED.fieldNames())).join(seen, "seq", "left_anti")
+    arriving = changes.distinct_feed(batch.select(*schemas.CHANGE_FEED.fieldNames()))
+    # The log is probed with the batch's seqs (a small, size-checked set), never shuffled whole.
+    batch_seqs = small_side(arriving.select("seq"))
+    seen = current.read("feed_log").select("seq").join(batch_seqs, "seq", "left_semi")
+    new_rows = arriving.join(seen, "seq", "left_anti")
     version = store.begin()
     version.write("feed_log", new_rows, append=True)
     feed_log = _read_parts(store.spark, version.tables["feed_log"])
     new_seqs = version.tables["feed_log"]["parts"][-1]
-    touched = store.spark.read.schema(schemas.CHANGE_FEED).parquet(new_seqs).select("transaction_id").distinct()
+    touched = small_side(
+        store.spark.read.schema(schemas.CHANGE_FEED).parquet(new_seqs).select("transaction_id").distinct())
     if touched.isEmpty():
         version.commit({**current.meta, "batch_id": batch_id})
         return
