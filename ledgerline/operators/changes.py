@@ -187,7 +187,7 @@ def max_id(df: DataFrame, column: str) -> int:
 
 def cascade_audit(audit: DataFrame, feed: DataFrame) -> DataFrame:
     """The audit log without any row of a transaction deleted by the feed."""
-    deleted = feed.where(F.col("op") == "DELETE").select("transaction_id").distinct()
+    deleted = small_side(feed.where(F.col("op") == "DELETE").select("transaction_id").distinct())
     return audit.join(deleted, "transaction_id", "left_anti").select(*AUDIT_COLUMNS)
 
 

@@ -142,7 +142,8 @@ def _collisions(df: DataFrame, table: str, id_col: str, text_col: str, exact: li
         F.col(id_col).alias("row_id"), F.collate(F.col(text_col), COLLATION).alias("_k"), *exact
     )
     # Map-side combined counts; only colliding keys travel back to the rows.
-    shared = keyed.groupBy("_k", *exact).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    shared = small_side(
+        keyed.groupBy("_k", *exact).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n"))
     return keyed.join(shared, ["_k", *exact], "left_semi").select(
         F.lit(table).alias("table_name"), "row_id", F.lit(text_col).alias("column_name"),
         F.lit("unique").alias("rule"),
