@@ -125,8 +125,10 @@ class PendingVersion:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         parts = []
-        if append:
-            parts = list(self.tables.get(name, {}).get("parts") or (self.base.parts(name) if self.base and name in self.base.tables else []))
+        if append and name in self.tables:
+            parts = list(self.tables[name]["parts"])
+        elif append and self.base is not None and name in self.base.tables:
+            parts = self.base.parts(name)
         self.tables[name] = {
             "parts": parts + [path],
             "schema": json.loads(df.schema.json()),
