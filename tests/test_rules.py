@@ -160,3 +160,49 @@ def test_landing_types_against_python_parsing(spark):
             want.add((r.line_id, "description"))
     got = {(r.line_id, r.column_name) for r in quality.check_landing_types(lines).collect()}
     assert got == want and got
+
+
+def test_landing_tags_against_python_rules(spark):
+    import re
+
+    path = data_dir("odd")
+    ledger = load_ledger(spark, path)
+    lines = read_table(spark, path, "transaction_landing")
+    users = {r.user_id for r in ledger.users.collect()}
+    cats = {r.category_id: r.type for r in ledger.categories.collect()}
+
+    def real_datetime(s):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", s):
+                try:
+                    return dt.datetime.strptime(s, fmt)
+                except ValueError:
+                    pass
+        return None
+
+    want = Counter()
+    for r in lines.collect():
+        reasons = []
+        if r.user_id is None or r.user_id not in users:
+            reasons.append("user_fk")
+        if r.category_id is None or r.category_id not in cats:
+            reasons.append("category_fk")
+        amount_text = r.amount_text.strip() if r.amount_text is not None else None
+        m = re.fullmatch(r"[+-]?([0-9]+)(\.[0-9]{1,2})?", amount_text) if amount_text is not None else None
+        if m is None or int(m.group(1)) >= 10 ** 10:
+            reasons.append("amount_format")
+        elif Decimal(amount_text) <= 0:
+            reasons.append("positive")
+        if r.date_text is not None and real_datetime(r.date_text.strip()) is None:
+            reasons.append("date_format")
+        kind = r.type_text.strip().lower() if r.type_text is not None else None
+        if kind not in ("income", "expense"):
+            reasons.append("type_value")
+        elif r.category_id in cats and cats[r.category_id] is not None and kind != cats[r.category_id].lower():
+            reasons.append("type_match")
+        if r.description is not None and len(r.description.strip()) > 255:
+            reasons.append("length")
+        want[(r.line_id, tuple(reasons))] += 1
+    got = Counter((r.line_id, tuple(r.reasons)) for r in landing.tag_landing(lines, ledger.users,
+                                                                             ledger.categories).collect())
+    assert got == want
