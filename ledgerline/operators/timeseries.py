@@ -6,7 +6,7 @@ generated per user with `sequence` + `explode`, so no calendar table is joined
 and no pair of tables is crossed: every user row expands to its own periods, and
 the facts, aggregated to one row per user and period first, join on that key.
 
-The compat variants reproduce the original procedures for one user: the daily
+The compat variants keep the legacy calculation for one user: the daily
 calendar stops after 1,000 days, and a week's or month's whole sum (also from
 days outside the range) is multiplied by its number of range days.
 """
@@ -103,7 +103,7 @@ def _bucketed(ledger: Ledger, start, end, user_id: int | None, compat: bool, uni
     users = _users(ledger, user_id)
     spine = _bucket_spine(users, start, end, unit)
     if compat:
-        # Whole edge buckets count, as the original calendar join did.
+        # Whole edge buckets count, as in the legacy calendar join.
         if unit == "week":
             lo, hi = python_week_sunday(start), python_week_sunday(end) + dt.timedelta(days=6)
         else:

@@ -2,7 +2,7 @@
 
 The standard parameters are those of the scheduled runs: the report covers
 June 2026, category totals the first quarter of 2026, and the series the ranges
-below; the compat jobs replay the original procedures for the household book.
+below; the compat jobs run the legacy calculations for the household book.
 """
 
 from __future__ import annotations

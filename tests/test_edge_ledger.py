@@ -12,6 +12,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def _ledger(spark, users=None, categories=None, transactions=None):
+    # Made-up accounts, categories and transactions for the test.
     base_users = [
         (1, "owner", "owner@example.com", "Owner One", T0, None, True),
         (2, "idle", "idle@example.com", "Idle Two", T0, None, False),
@@ -179,6 +180,7 @@ def test_clean_edge_ledger_breaks_no_rule(edge):
 
 
 def test_planted_violations(spark):
+    # Made-up rows that each break one rule, for the test.
     t = dt.datetime(2025, 1, 3)
     bad = _ledger(
         spark,

@@ -17,6 +17,7 @@ NOW = dt.datetime(2025, 2, 1, 12, 0, 0)
 
 @pytest.fixture()
 def ledger(spark):
+    # A made-up account with two categories and one transaction, for the test.
     return ledger_from_rows(
         spark,
         users=[(1, "owner", "owner@example.com", "Owner", T0, None, True)],

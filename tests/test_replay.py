@@ -42,6 +42,7 @@ def test_replay_on_repeated_rows_and_keys(spark):
 
 
 def test_insert_update_twice_delete(spark):
+    # A made-up stored row and change feed for the test.
     t0 = dt.datetime(2025, 1, 1)
     stored = frame_from_rows(spark, "ledger_transactions", [
         (1, 1, 1, Decimal("1000.00"), t0, None, "income", t0, t0),
@@ -64,6 +65,7 @@ def test_insert_update_twice_delete(spark):
 
 
 def test_noop_update_keeps_updated_at(spark):
+    # A made-up stored row and two updates for the test.
     t0 = dt.datetime(2025, 1, 1)
     row = (1, 1, 1, Decimal("5.00"), t0, None, "income", t0, t0)
     stored = frame_from_rows(spark, "ledger_transactions", [row])

@@ -68,6 +68,7 @@ def _line(line_id, amount, date, type_text, user=1, category=7, description="ok"
 
 
 def test_landing_rules_on_odd_lines(spark):
+    # A made-up account and categories for the test.
     t0 = dt.datetime(2020, 1, 1)
     users = frame_from_rows(spark, "ledger_users", [(1, "a", "a@b.c", "A", t0, None, True)])
     categories = frame_from_rows(spark, "ledger_categories", [

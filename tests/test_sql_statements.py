@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL run by DuckDB.
+"""Every query whose result SQL can state returns the same rows as that SQL run by DuckDB.
 
 Run on the smallest data set and on the copy with NULLs, repeated rows and repeated keys.
 """
