@@ -35,14 +35,22 @@ AUDIT_COLUMNS = tuple(schemas.AUDIT_LOG.fieldNames())
 def reduce_stored(transactions: DataFrame) -> DataFrame:
     """One row per transaction_id: the latest updated_at, then the larger amount (NULL loses).
 
-    The remaining columns break any further tie, so a recomputed task picks the same row.
+    The remaining columns break any further tie, so a recomputed task picks the
+    same row. Only ids are shuffled to find the repeated ones; rows of ids held
+    once pass through in place, and only the rows of repeated ids are ranked.
     """
+    repeated = small_side(
+        transactions.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select("transaction_id"))
+    single = transactions.join(repeated, "transaction_id", "left_anti")
     order = Window.partitionBy("transaction_id").orderBy(
         F.col("updated_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in ("created_at", "user_id", "category_id", "transaction_date", "type",
                                                "description")]
     )
-    return transactions.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
+    ranked = transactions.join(repeated, "transaction_id", "left_semi").withColumn(
+        "_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
+    return single.unionByName(ranked)
 
 
 def distinct_feed(feed: DataFrame) -> DataFrame:
