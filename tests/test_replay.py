@@ -88,3 +88,18 @@ def test_latest_audit_row_carries_final_values(spark):
     mismatched = latest.where("action_type != 'DELETE'").join(result.table, "transaction_id").where(
         "NOT (new_amount <=> amount AND new_category_id <=> category_id)")
     assert mismatched.count() == 0
+
+
+def test_update_and_delete_batches_match_sequential_replay(spark):
+    path = data_dir("odd")
+    stored = read_table(spark, path, "ledger_transactions")
+    feed = read_table(spark, path, "transaction_feed")
+    for op, job in (("UPDATE", changes.update_transactions), ("DELETE", changes.delete_transactions)):
+        subset = feed.where(f"op = '{op}'")
+        want_table, want_audit = replay(_rows(stored), _rows(subset))
+        result = job(stored, feed)
+        assert {r["transaction_id"]: r.asDict() for r in result.table.collect()} == want_table
+        got_audit = sorted(tuple(r) for r in result.changes.select(
+            "seq", "transaction_id", "user_id", "action_type", "old_amount", "new_amount", "old_category_id",
+            "new_category_id").collect())
+        assert got_audit == sorted(want_audit)
