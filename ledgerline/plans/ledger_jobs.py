@@ -179,7 +179,7 @@ def publish_ledger(spark: SparkSession, path: str, out: str | None = None) -> Da
     another type fails before anything is written. Returns the published
     transactions read back, with txn_month.
     """
-    ledger = load_ledger(spark, path)
+    ledger = load_ledger(spark, path, recheck=True)
     published = write_ledger(ledger, _store(spark, out, "publish_ledger"), {"job": "publish_ledger"})
     register_views(published)
     return published.transactions.select(*TXN_COLUMNS, "txn_month")

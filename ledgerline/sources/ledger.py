@@ -58,21 +58,40 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored table from the folder `path` and validate it against its declared schema.
+# (table name, location, modification time) of stored tables whose schema was checked.
+_CHECKED: set = set()
 
-    Only the Parquet footer is read to check the schema; the scan itself stays lazy.
+
+def _modified(spark: SparkSession, location: str) -> int:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(location)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(target).getModificationTime())
+
+
+def read_table(spark: SparkSession, path: str, name: str, recheck: bool = False) -> DataFrame:
+    """Read one stored table from the folder `path` with its declared schema.
+
+    The stored schema is checked against the declared one (from the Parquet
+    footer) the first time a location is read in this process, and again when
+    its modification time changes or `recheck` is set; a mismatch raises
+    SchemaMismatch. The scan itself stays lazy.
     """
-    return conform(spark.read.parquet(table_path(path, name)), name)
+    location = table_path(path, name)
+    key = (name, location, _modified(spark, location))
+    if recheck or key not in _CHECKED:
+        conform(spark.read.parquet(location), name)
+        _CHECKED.add(key)
+    return spark.read.schema(schemas.TABLES[name]).parquet(location)
 
 
-def load_ledger(spark: SparkSession, path: str) -> Ledger:
+def load_ledger(spark: SparkSession, path: str, recheck: bool = False) -> Ledger:
     """Read the four ledger tables from a folder holding one Parquet dataset per table."""
     return Ledger(
-        users=read_table(spark, path, "ledger_users"),
-        categories=read_table(spark, path, "ledger_categories"),
-        transactions=read_table(spark, path, "ledger_transactions"),
-        audit=read_table(spark, path, "transaction_audit_log"),
+        users=read_table(spark, path, "ledger_users", recheck),
+        categories=read_table(spark, path, "ledger_categories", recheck),
+        transactions=read_table(spark, path, "ledger_transactions", recheck),
+        audit=read_table(spark, path, "transaction_audit_log", recheck),
     )
 
 

@@ -94,3 +94,14 @@ def test_cascade_keeps_other_history(spark, scratch):
     deleted = read_table(spark, path, "transaction_feed").where("op = 'DELETE'").select("transaction_id")
     assert pruned.join(deleted, "transaction_id").count() == 0
     assert pruned.count() == ledger.audit.join(deleted.distinct(), "transaction_id", "left_anti").count()
+
+
+def test_schema_is_checked_again_after_a_rewrite(spark, scratch):
+    path = data_dir("sf0.001")
+    folder = f"{scratch}/tables"
+    read_table(spark, path, "ledger_users").write.parquet(f"{folder}/ledger_users.parquet")
+    assert read_table(spark, folder, "ledger_users").count() > 0
+    read_table(spark, path, "ledger_users").drop("email").write.mode("overwrite").parquet(
+        f"{folder}/ledger_users.parquet")
+    with pytest.raises(SchemaMismatch, match="email"):
+        read_table(spark, folder, "ledger_users", recheck=True)
