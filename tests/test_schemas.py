@@ -275,10 +275,12 @@ SCHEMAS = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SCHEMAS))
-def test_result_schema(spark, name):
-    df = available_jobs()[name](spark, data_dir("sf0.001"))
+def test_result_schema(spark, name, scale):
+    df = available_jobs()[name](spark, data_dir(scale))
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == SCHEMAS[name]
+    df.write.format("noop").mode("overwrite").save()
 
 
 def test_every_job_has_a_schema():
