@@ -5,16 +5,21 @@ atomically by its manifest:
 
 * `base`: the stored transactions reduced to one row per id (written once);
 * `feed_log`: every distinct feed row seen so far (appended per batch);
-* `overlay`: the replayed final state of every id the feed has touched, with a
-  `present` flag (rewritten per batch; it grows with the feed, not the table);
-* `feed_audit`: the audit rows of all effective changes, audit_id = base + seq.
+* `overlay`: the replayed final state of each id a batch touched, with a
+  `present` flag and the `batch_id` (appended per batch);
+* `feed_audit`: the audit rows of the effective changes of those ids,
+  audit_id = base + seq, with the `batch_id` (appended per batch).
+
+An id's current state and audit rows are those of the latest batch that
+touched it, so a batch writes only what it recomputed, and compact_state()
+folds the appended history back to one state per id when it grows.
 
 For each micro-batch, seqs already in the feed log are dropped, and the ids the
 new rows touch are replayed again from their base row over their whole feed
 history in seq order. So the result equals one batch replay of the whole feed
 whatever the split into micro-batches, even when a seq arrives after a later
 one, and a redelivered seq or a re-run batch after a restart changes nothing.
-The current table is base minus touched ids plus the present overlay rows.
+The current table is base minus touched ids plus their present latest state.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ from ledgerline.sources import schemas
 from ledgerline.sources.store import Snapshot, VersionedStore
 
 TXN_COLUMNS = list(schemas.TRANSACTIONS.fieldNames())
+BATCH = T.StructField("batch_id", T.LongType(), True)
+OVERLAY = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("present", T.BooleanType(), True), BATCH])
+FEED_AUDIT = T.StructType(schemas.AUDIT_LOG.fields + [BATCH])
 
 
 def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame, audit_path: list[str]) -> Snapshot:
@@ -38,11 +46,10 @@ def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame,
         return latest
     version = store.begin()
     version.write("base", changes.reduce_stored(transactions))
-    overlay_schema = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("present", T.BooleanType(), True)])
     # Empty tables are manifests entries without parts; nothing is written for them.
     version.reference("feed_log", [], schemas.CHANGE_FEED)
-    version.reference("overlay", [], overlay_schema)
-    version.reference("feed_audit", [], schemas.AUDIT_LOG)
+    version.reference("overlay", [], OVERLAY)
+    version.reference("feed_audit", [], FEED_AUDIT)
     version.reference("stored_audit", audit_path, schemas.AUDIT_LOG)
     return version.commit({"batch_id": -1, "audit_id_base": changes.max_id(audit, "audit_id")})
 
@@ -68,13 +75,10 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
         return
     history = feed_log.join(touched, "transaction_id", "left_semi")
     base = current.read("base").join(touched, "transaction_id", "left_semi")
-    replay = changes.replay_changes(base, history, reduced=True).materialize()
-    overlay = current.read("overlay").join(touched, "transaction_id", "left_anti").unionByName(
-        replay.touched_final.select(*TXN_COLUMNS, "present"))
-    audit = current.read("feed_audit").join(touched, "transaction_id", "left_anti").unionByName(
-        replay.audit_rows(current.meta["audit_id_base"]))
-    version.write("overlay", overlay)
-    version.write("feed_audit", audit)
+    replay = changes.replay_changes(base, history, reduced=True, touched=touched).materialize()
+    stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
+    version.write("overlay", replay.touched_final.select(*TXN_COLUMNS, "present", stamp), append=True)
+    version.write("feed_audit", replay.audit_rows(current.meta["audit_id_base"]).select("*", stamp), append=True)
     version.commit({**current.meta, "batch_id": batch_id})
 
 
@@ -83,16 +87,42 @@ def _read_parts(spark: SparkSession, entry: dict) -> DataFrame:
     return spark.read.schema(schema).parquet(*entry["parts"]) if entry["parts"] else spark.createDataFrame([], schema)
 
 
+def _latest_batches(overlay: DataFrame) -> DataFrame:
+    """Per touched id, the latest batch that recomputed it."""
+    return overlay.groupBy("transaction_id").agg(F.max("batch_id").alias("batch_id"))
+
+
+def current_overlay(snapshot: Snapshot) -> DataFrame:
+    """The latest state of every touched id (one row per id, with `present`)."""
+    overlay = snapshot.read("overlay")
+    return overlay.join(_latest_batches(overlay), ["transaction_id", "batch_id"], "left_semi")
+
+
+def current_feed_audit(snapshot: Snapshot) -> DataFrame:
+    """The audit rows of the feed, each id's from the latest batch that recomputed it."""
+    latest = _latest_batches(snapshot.read("overlay"))
+    return snapshot.read("feed_audit").join(latest, ["transaction_id", "batch_id"], "left_semi")
+
+
 def current_table(snapshot: Snapshot) -> DataFrame:
     """The transactions table as of a state version."""
-    overlay = snapshot.read("overlay")
+    overlay = current_overlay(snapshot)
     base = snapshot.read("base").join(overlay.select("transaction_id"), "transaction_id", "left_anti")
     return base.select(*TXN_COLUMNS).unionByName(overlay.where(F.col("present")).select(*TXN_COLUMNS))
 
 
 def current_audit(snapshot: Snapshot) -> DataFrame:
     """The audit log as of a state version: the stored log plus the feed's audit rows."""
-    return snapshot.read("stored_audit").unionByName(snapshot.read("feed_audit"))
+    return snapshot.read("stored_audit").unionByName(current_feed_audit(snapshot).drop("batch_id"))
+
+
+def compact_state(store: VersionedStore) -> Snapshot:
+    """Fold the appended overlay and feed audit to each id's latest batch, as a new version."""
+    current = store.latest()
+    version = store.begin()
+    version.write("overlay", current_overlay(current))
+    version.write("feed_audit", current_feed_audit(current))
+    return version.commit(dict(current.meta))
 
 
 def run_change_feed_stream(spark: SparkSession, feed_stream: DataFrame, store: VersionedStore, checkpoint: str,

@@ -87,3 +87,22 @@ def test_landing_stream_tags_every_arriving_row(spark, scratch):
     ledger = load_ledger(spark, source)
     want = landing_ops.tag_landing(lines, ledger.users, ledger.categories).select(*streams.landing.OUTPUT_COLUMNS)
     assert _rows(result) == _rows(want)
+
+
+def test_compaction_keeps_the_state(spark, scratch):
+    source = data_dir("sf0.001")
+    ledger = load_ledger(spark, source)
+    feed = read_table(spark, source, "transaction_feed")
+    store = VersionedStore(spark, f"{scratch}/state")
+    change_feed.init_state(store, ledger.transactions, ledger.audit, [f"{source}/transaction_audit_log.parquet"])
+    seqs = sorted(r.seq for r in feed.select("seq").distinct().collect())
+    cut = len(seqs) // 2
+    # The later half first, then the earlier half: every id touched twice is recomputed.
+    change_feed.apply_batch(store, feed.where(F.col("seq") > seqs[cut]), 0)
+    change_feed.apply_batch(store, feed.where(F.col("seq") <= seqs[cut]), 1)
+    before = (_rows(change_feed.current_table(store.latest())), _rows(change_feed.current_audit(store.latest())))
+    compacted = change_feed.compact_state(store)
+    assert compacted.read("overlay").count() == compacted.read("overlay").select("transaction_id").distinct().count()
+    assert (_rows(change_feed.current_table(compacted)), _rows(change_feed.current_audit(compacted))) == before
+    batch = changes.apply_change_feed(ledger.transactions, feed)
+    assert before[0] == _rows(batch.table)
