@@ -106,17 +106,17 @@ def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
                    touched: DataFrame | None = None) -> Replay:
     """Replay `feed` (one row per seq) onto the stored rows.
 
-    With reduced=False the stored rows are first reduced to one per id; the
-    reduction is per id, so touched and untouched ids are split first and the
-    replay itself only ever sees the touched ones. `touched`, the distinct ids
-    of the feed, may be passed when the caller has it already.
+    With reduced=False the stored rows are first reduced to one per id (which
+    moves only the rows of repeated ids). Touched and untouched ids are then
+    split, and the replay itself only ever sees the touched ones. `touched`, the
+    distinct ids of the feed, may be passed when the caller has it already.
     """
+    if not reduced:
+        stored = reduce_stored(stored)
     if touched is None:
         touched = small_side(feed.select("transaction_id").distinct())
     touched_base = stored.join(touched, "transaction_id", "left_semi")
     untouched = stored.join(touched, "transaction_id", "left_anti")
-    if not reduced:
-        touched_base, untouched = reduce_stored(touched_base), reduce_stored(untouched)
     events = _events(touched_base, feed)
 
     order = Window.partitionBy("transaction_id").orderBy("_src", "seq")
