@@ -1,7 +1,8 @@
 """Applying inserts, updates and deletes to the transactions table, with an audit trail.
 
 The change feed is replayed per transaction id in `seq` order by window
-functions over one shuffle on transaction_id: no per-row Python and no loop over
+functions (an id changed very often is replayed in slices of consecutive seqs, so
+that its changes do not gather in one task): no per-row Python and no loop over
 batches. Presence before a change is decided by the latest INSERT or DELETE
 before it (an insert always leaves the row present, a delete always leaves it
 absent, an update keeps the state), and the values before it are those of the
@@ -29,6 +30,12 @@ from ledgerline.sources import schemas
 
 VALUE_COLUMNS = ("user_id", "category_id", "amount", "transaction_date", "description", "type")
 TXN_COLUMNS = tuple(schemas.TRANSACTIONS.fieldNames())
+# Changes to one id beyond which its replay is split into slices of the feed.
+HOT_CHANGES = 100_000
+# Width, in consecutive seqs, of the slices a hot id's changes are replayed in.
+SEQS_PER_CHUNK = 1 << 20
+# Chunk number of an id's stored row, ahead of every chunk of the feed.
+STORED_CHUNK = -(1 << 62)
 AUDIT_COLUMNS = tuple(schemas.AUDIT_LOG.fieldNames())
 
 
@@ -102,32 +109,41 @@ def _events(base: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.unionByName(changes)
 
 
-def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
-                   touched: DataFrame | None = None) -> Replay:
-    """Replay `feed` (one row per seq) onto the stored rows.
+def _latest(value):
+    """The value of the latest row (the stored row first, then by seq) among those where it is not NULL."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct("_src", "seq")))
 
-    With reduced=False the stored rows are first reduced to one per id (which
-    moves only the rows of repeated ids). Touched and untouched ids are then
-    split, and the replay itself only ever sees the touched ones. `touched`, the
-    distinct ids of the feed, may be passed when the caller has it already.
+
+def _carry_in(summary: DataFrame, column: str, name: str) -> DataFrame:
+    """Per (id, chunk): the latest non-NULL `column` of the id's earlier chunks.
+
+    `summary` holds one row per (id, chunk), so even an id with a third of the feed
+    has only as many rows here as it has chunks.
     """
-    if not reduced:
-        stored = reduce_stored(stored)
-    if touched is None:
-        touched = small_side(feed.select("transaction_id").distinct())
-    touched_base = stored.join(touched, "transaction_id", "left_semi")
-    untouched = stored.join(touched, "transaction_id", "left_anti")
-    events = _events(touched_base, feed)
+    earlier = Window.partitionBy("transaction_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select("transaction_id", "_chunk", F.last(column, ignorenulls=True).over(earlier).alias(name))
 
-    order = Window.partitionBy("transaction_id").orderBy("_src", "seq")
+
+def _fold(events: DataFrame, chunked: bool) -> tuple[DataFrame, DataFrame]:
+    """The change rows and the final state of each id, from its events in (_src, seq) order.
+
+    With chunked=False all of an id's events share one window partition. With
+    chunked=True the windows run per (id, `_chunk`), and what a chunk needs from
+    the chunks before it (the last presence change, the last values set) comes
+    from a per-chunk summary.
+    """
+    by = ["transaction_id", "_chunk"] if chunked else ["transaction_id"]
+    order = Window.partitionBy(*by).orderBy("_src", "seq")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     op = F.col("op")
     presence_op = F.when(op.isin("BASE", "INSERT", "DELETE"), op)
 
-    ev = events.withColumn("_present_before",
-                           F.coalesce(F.last(presence_op, ignorenulls=True).over(before).isin("BASE", "INSERT"),
-                                      F.lit(False)))
+    last_presence = F.last(presence_op, ignorenulls=True).over(before)
+    if chunked:
+        presence = events.groupBy(*by).agg(_latest(presence_op).alias("_last_presence"))
+        events = events.join(_carry_in(presence, "_last_presence", "_presence_in"), by)
+        last_presence = F.coalesce(last_presence, F.col("_presence_in"))
+    ev = events.withColumn("_present_before", F.coalesce(last_presence.isin("BASE", "INSERT"), F.lit(False)))
     ev = ev.withColumn(
         "_effective",
         F.when(op == "INSERT", ~F.col("_present_before"))
@@ -135,22 +151,20 @@ def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
         .otherwise(op == "BASE"),
     )
     sets_values = (op == "BASE") | (F.col("_effective") & op.isin("INSERT", "UPDATE"))
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    ev = ev.withColumn("_before", F.last(F.when(sets_values, values), ignorenulls=True).over(before))
+    ev = ev.withColumn("_set", F.when(sets_values, F.struct(*[F.col(c) for c in VALUE_COLUMNS])))
+
+    set_before = F.last("_set", ignorenulls=True).over(before)
+    if chunked:
+        last_set = ev.groupBy(*by).agg(_latest(F.col("_set")).alias("_last_set"))
+        ev = ev.join(_carry_in(last_set, "_last_set", "_values_in"), by)
+        set_before = F.coalesce(set_before, F.col("_values_in"))
+    ev = ev.withColumn("_before", set_before)
     same = F.lit(True)
     for c in VALUE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col("_before")[c])
     moved = (op == "BASE") | (F.col("_effective") & ((op == "INSERT") | ((op == "UPDATE") & ~same)))
     created = F.when(op == "BASE", F.col("created_at")).when(F.col("_effective") & (op == "INSERT"), F.col("changed_at"))
     updated = F.when(op == "BASE", F.col("updated_at")).when(moved, F.col("changed_at"))
-    ev = (
-        ev.withColumn("_after", F.last(F.when(sets_values, values), ignorenulls=True).over(upto))
-        .withColumn("_created", F.last(created, ignorenulls=True).over(upto))
-        .withColumn("_updated", F.last(updated, ignorenulls=True).over(upto))
-        .withColumn("_present_after", F.coalesce(F.last(presence_op, ignorenulls=True).over(upto).isin("BASE", "INSERT"),
-                                                 F.lit(False)))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(order).isNull())
-    )
 
     is_delete = op == "DELETE"
     changes = ev.where((F.col("_src") == 1) & F.col("_effective")).select(
@@ -165,14 +179,54 @@ def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
         F.col("changed_at").alias("action_timestamp"),
         "changed_by",
     )
-    touched_final = ev.where(F.col("_is_last")).select(
+    # Grouping on the id alone keeps the window's partitioning when chunked=False;
+    # otherwise the partial aggregate combines a chunk's rows before the shuffle.
+    final = ev.groupBy("transaction_id").agg(
+        _latest(F.col("_set")).alias("_after"),
+        _latest(created).alias("_created"),
+        _latest(updated).alias("_updated"),
+        _latest(presence_op).alias("_last_presence"),
+    ).select(
         "transaction_id",
-        F.col("_present_after").alias("present"),
+        F.coalesce(F.col("_last_presence").isin("BASE", "INSERT"), F.lit(False)).alias("present"),
         *[F.col("_after")[c].alias(c) for c in VALUE_COLUMNS],
-        F.col("_created").alias("created_at"),
-        F.col("_updated").alias("updated_at"),
+        F.col("_created").cast("timestamp_ntz").alias("created_at"),
+        F.col("_updated").cast("timestamp_ntz").alias("updated_at"),
     )
-    return Replay(untouched=untouched, touched_final=touched_final, changes=changes)
+    return changes, final
+
+
+def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
+                   touched: DataFrame | None = None, hot_changes: int = HOT_CHANGES,
+                   seqs_per_chunk: int = SEQS_PER_CHUNK) -> Replay:
+    """Replay `feed` (one row per seq) onto the stored rows.
+
+    With reduced=False the stored rows are first reduced to one per id (which
+    moves only the rows of repeated ids). Touched and untouched ids are then
+    split, and the replay itself only ever sees the touched ones. `touched`, the
+    distinct ids of the feed, may be passed when the caller has it already.
+
+    Ids with more than `hot_changes` changes in the feed (a set of at most
+    len(feed) / hot_changes ids) are replayed in chunks of `seqs_per_chunk`
+    consecutive seqs, so that no id's changes gather in one task; all other ids
+    are replayed in one window partition each.
+    """
+    if not reduced:
+        stored = reduce_stored(stored)
+    if touched is None:
+        touched = small_side(feed.select("transaction_id").distinct())
+    touched_base = stored.join(touched, "transaction_id", "left_semi")
+    untouched = stored.join(touched, "transaction_id", "left_anti")
+    hot = small_side(feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
+                     .where(F.col("_n") > F.lit(int(hot_changes))).select("transaction_id"))
+    events = _events(touched_base, feed)
+    cold_changes, cold_final = _fold(events.join(hot, "transaction_id", "left_anti"), chunked=False)
+    chunk = F.when(F.col("_src") == 0, F.lit(STORED_CHUNK)).otherwise(
+        F.floor(F.col("seq") / F.lit(int(seqs_per_chunk))))
+    hot_events = events.join(hot, "transaction_id", "left_semi").withColumn("_chunk", chunk.cast("bigint"))
+    hot_changes_rows, hot_final = _fold(hot_events, chunked=True)
+    return Replay(untouched=untouched, touched_final=cold_final.unionByName(hot_final),
+                  changes=cold_changes.unionByName(hot_changes_rows))
 
 
 def apply_change_feed(transactions: DataFrame, feed: DataFrame) -> Replay:

@@ -103,3 +103,55 @@ def test_update_and_delete_batches_match_sequential_replay(spark):
             "seq", "transaction_id", "user_id", "action_type", "old_amount", "new_amount", "old_category_id",
             "new_category_id").collect())
         assert got_audit == sorted(want_audit)
+
+
+def test_replay_in_narrow_chunks_matches_sequential_replay(spark):
+    # With every id (or every id changed more than once or twice) taken as hot and a
+    # chunk a few seqs wide, ids' changes span several chunks, so every value and
+    # presence carried between chunks is checked.
+    path = data_dir("odd")
+    stored = read_table(spark, path, "ledger_transactions")
+    feed = read_table(spark, path, "transaction_feed")
+    want_table, want_audit = replay(_rows(stored), _rows(feed))
+    for hot, width in ((0, 1), (0, 3), (1, 50), (2, 3)):
+        result = changes.replay_changes(stored, changes.distinct_feed(feed), hot_changes=hot, seqs_per_chunk=width)
+        assert {r["transaction_id"]: r.asDict() for r in result.table.collect()} == want_table
+        got_audit = sorted(tuple(r) for r in result.changes.select(
+            "seq", "transaction_id", "user_id", "action_type", "old_amount", "new_amount", "old_category_id",
+            "new_category_id").collect())
+        assert got_audit == sorted(want_audit)
+
+
+def test_hot_id_spread_over_chunks(spark):
+    # A made-up feed in which one id takes most of the changes: insert, many updates
+    # (some repeating the current values), a delete, a re-insert and more updates.
+    t0 = dt.datetime(2025, 1, 1)
+    stored = frame_from_rows(spark, "ledger_transactions", [
+        (1, 1, 1, Decimal("5.00"), t0, None, "income", t0, t0),
+    ])
+    rows, seq = [], 0
+    def add(op, tid, amount):
+        nonlocal seq
+        seq += 1
+        values = (1, 2, amount, t0, None, "expense") if op != "DELETE" else (None,) * 6
+        rows.append((seq, op, t0 + dt.timedelta(seconds=seq), "system", tid, *values))
+    add("INSERT", 7, Decimal("1.00"))
+    for i in range(40):
+        add("UPDATE", 7, Decimal(i // 2))
+        if i % 9 == 0:
+            add("UPDATE", 1, Decimal(i))
+    add("DELETE", 7, None)
+    add("UPDATE", 7, Decimal("3.00"))
+    add("INSERT", 7, Decimal("4.00"))
+    add("INSERT", 7, Decimal("6.00"))
+    for i in range(10):
+        add("UPDATE", 7, Decimal("8.00"))
+    feed = frame_from_rows(spark, "transaction_feed", rows)
+    want_table, want_audit = replay(_rows(stored), _rows(feed))
+    for hot, width in ((0, 1), (5, 4), (5, 1 << 20), (changes.HOT_CHANGES, 4)):
+        result = changes.replay_changes(stored, feed, hot_changes=hot, seqs_per_chunk=width)
+        assert {r["transaction_id"]: r.asDict() for r in result.table.collect()} == want_table
+        got_audit = sorted(tuple(r) for r in result.changes.select(
+            "seq", "transaction_id", "user_id", "action_type", "old_amount", "new_amount", "old_category_id",
+            "new_category_id").collect())
+        assert got_audit == sorted(want_audit)
