@@ -1,9 +1,11 @@
 """Dense, ordered id assignment without a single-task global sort.
 
-Rows are cut into equal-width buckets of the ordering key; each bucket is
-numbered by a window partitioned on the bucket, and a running sum over the
-(small) per-bucket counts gives each bucket its offset. The result equals a
-global row_number over the key, but the numbering runs in parallel.
+Rows are range-partitioned on the ordering key (Spark samples the key's actual
+distribution for the bounds, and a hash of the whole row splits runs of equal
+keys), then sorted within each partition. A row's place inside its partition is
+its record number there; the (small) per-partition counts give each partition
+its offset. The result equals a global row_number over the key, but the
+numbering runs in parallel and no partition is larger than the sampling makes it.
 """
 
 from __future__ import annotations
@@ -11,31 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
+# monotonically_increasing_id keeps the record number within a partition in its lower 33 bits.
+_RECORD_BITS = 33
 
 
 def assign_ids(df: DataFrame, order_col: str, start_after: int, id_col: str,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add `id_col` = start_after + 1, + 2, ... in `order_col` order (ties broken arbitrarily).
+               rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Add `id_col` = start_after + 1, + 2, ... in `order_col` order (equal keys in row-hash order).
 
-    One small aggregation is run to size the buckets.
+    One count is run to size the partitions.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    n = df.count()
+    if n == 0:
         return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    parts = max(1, -(-n // rows_per_partition))
+    columns = [c for c in df.columns if c != id_col]
+    df = df.select(*columns)
+    ranged = (
+        df.withColumn("_tie", F.xxhash64(*columns))
+        .repartitionByRange(parts, F.col(order_col).asc_nulls_last(), F.col("_tie"))
+        .sortWithinPartitions(F.col(order_col).asc_nulls_last(), F.col("_tie"))
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _RECORD_BITS))
+    )
     offsets = (
-        bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
+        ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
         .drop("_n")
     )
-    # At most `buckets` rows, a bound fixed by the row count above.
-    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    )
+    # At most `parts` rows, a bound fixed by the row count above.
+    numbered = ranged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
-        id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_rank")).cast("bigint")
-    ).drop("_bucket", "_offset", "_rank")
+        id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
+    ).select(*columns, id_col)

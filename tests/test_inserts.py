@@ -73,3 +73,19 @@ def test_admit_feed_inserts(spark):
         "count > 1").count()
     if repeated:
         assert out.where(F.array_contains("reasons", "duplicate_id")).count() >= 2
+
+
+def test_assign_ids_on_clustered_and_repeated_keys(spark):
+    from ledgerline.functions.ids import assign_ids
+    # Made-up keys: a run of one value holding a third of the rows, a dense block,
+    # a few far-off values, repeated rows, and rows with no key.
+    keys = [5] * 100 + list(range(1000, 1150)) + [10**12, 10**12 + 7] + [None] * 3 + [42, 42]
+    df = spark.createDataFrame([(k, i % 4) for i, k in enumerate(keys)], "k long, v int")
+    for per_part in (1, 7, 1_000_000):
+        got = assign_ids(df, "k", 100, "id", rows_per_partition=per_part).collect()
+        assert sorted(r["id"] for r in got) == list(range(101, 101 + len(keys)))
+        by_id = sorted(got, key=lambda r: r["id"])
+        order = [(r["k"] is None, r["k"] or 0) for r in by_id]
+        assert order == sorted(order)
+        assert sorted((r["k"] is None, r["k"] or 0, r["v"]) for r in got) == sorted(
+            (k is None, k or 0, i % 4) for i, k in enumerate(keys))
