@@ -1,6 +1,6 @@
 """Plan shape: filters reach the scan, per-user cuts run before the shuffle, no Python in the plans."""
 
-from ledgerline.operators import reports, summaries, timeseries
+from ledgerline.operators import changes, reports, summaries, timeseries
 from ledgerline.sources.ledger import load_ledger
 from oracle import data_dir
 
@@ -23,6 +23,13 @@ def test_top_transactions_limit_before_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_stored_copies_cut_to_one_per_id_before_shuffle(spark):
+    ledger = load_ledger(spark, data_dir("odd"))
+    lines = _plan(changes.reduce_stored(ledger.transactions)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(transaction_id" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+
+
 def test_no_python_in_plans(spark):
     ledger = load_ledger(spark, data_dir("sf0.001"))
     for df in (summaries.monthly_summary(ledger), summaries.top_expense_categories(ledger),
