@@ -213,12 +213,14 @@ def replay_changes(stored: DataFrame, feed: DataFrame, reduced: bool = False,
     """
     if not reduced:
         stored = reduce_stored(stored)
+    # One count per id gives both the touched ids and the hot ones.
+    counts = feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
     if touched is None:
-        touched = small_side(feed.select("transaction_id").distinct())
+        counts = small_side(counts)
+        touched = counts.select("transaction_id")
     touched_base = stored.join(touched, "transaction_id", "left_semi")
     untouched = stored.join(touched, "transaction_id", "left_anti")
-    hot = small_side(feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-                     .where(F.col("_n") > F.lit(int(hot_changes))).select("transaction_id"))
+    hot = small_side(counts.where(F.col("_n") > F.lit(int(hot_changes))).select("transaction_id"))
     events = _events(touched_base, feed)
     cold_changes, cold_final = _fold(events.join(hot, "transaction_id", "left_anti"), chunked=False)
     chunk = F.when(F.col("_src") == 0, F.lit(STORED_CHUNK)).otherwise(
