@@ -2,10 +2,10 @@
 
 Rows are range-partitioned on the ordering key (Spark samples the key's actual
 distribution for the bounds, and a hash of the whole row splits runs of equal
-keys), then sorted within each partition. A row's place inside its partition is
-its record number there; the (small) per-partition counts give each partition
-its offset. The result equals a global row_number over the key, but the
-numbering runs in parallel and no partition is larger than the sampling makes it.
+keys), then sorted within each partition and stored once, each with its partition
+and its place there. The (small) per-partition counts of that stored copy give each
+partition its offset. Rows and offsets must come from one copy: two range exchanges
+of the same rows sample different bounds.
 """
 
 from __future__ import annotations
@@ -13,37 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import stored
+
 ROWS_PER_PARTITION = 1_000_000
 # monotonically_increasing_id keeps the record number within a partition in its lower 33 bits.
 _RECORD_BITS = 33
 
 
-def assign_ids(df: DataFrame, order_col: str, start_after: int, id_col: str,
+def assign_ids(df: DataFrame, order_cols: str | list[str], start_after: int, id_col: str,
                rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Add `id_col` = start_after + 1, + 2, ... in `order_col` order (equal keys in row-hash order).
+    """Add `id_col` = start_after + 1, + 2, ... in `order_cols` order, NULL keys last.
 
-    One count is run to size the partitions.
+    Rows with equal keys follow the hash of the whole row. The result reads the stored copy, so every
+    use of it sees the same ids.
     """
-    n = df.count()
-    if n == 0:
-        return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
-    parts = max(1, -(-n // rows_per_partition))
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     columns = [c for c in df.columns if c != id_col]
     df = df.select(*columns)
-    ranged = (
+    parts = max(1, -(-df.count() // rows_per_partition))
+    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col("_tie")]
+    placed = stored(
         df.withColumn("_tie", F.xxhash64(*columns))
-        .repartitionByRange(parts, F.col(order_col).asc_nulls_last(), F.col("_tie"))
-        .sortWithinPartitions(F.col(order_col).asc_nulls_last(), F.col("_tie"))
+        .repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _RECORD_BITS))
+        .drop("_tie"),
+        "ids",
     )
     offsets = (
-        ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
         .drop("_n")
     )
-    # At most `parts` rows, a bound fixed by the row count above.
-    numbered = ranged.join(F.broadcast(offsets), "_part")
+    # One row per partition of the stored copy, a number fixed by the row count above.
+    numbered = placed.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
         id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
     ).select(*columns, id_col)
