@@ -108,6 +108,23 @@ def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> list[DataFram
     return [rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i) for i in range(n)]
 
 
+def _searcher(items: DataFrame, window_words: int):
+    """A function of a text column that looks for the items of one pass."""
+    shared = items.sparkSession.sparkContext.broadcast([(r.item, r.text) for r in items.collect()])
+
+    @arrow_udf("struct<n_words: bigint, spans: array<struct<start: int, end: int>>, items: array<bigint>>")
+    def overlap(texts: pa.Array) -> pa.Array:
+        matchers = _task_matchers(shared, window_words)
+        out = [search(t.as_py(), matchers) for t in texts]
+        return pa.array([{"n_words": n, "spans": [{"start": a, "end": b} for a, b in spans], "items": items}
+                         for n, spans, items in out],
+                        pa.struct([("n_words", pa.int64()),
+                                   ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                                   ("items", pa.list_(pa.int64()))]))
+
+    return overlap
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text_col: str = "text",
                             item_col: str = "item_id", benchmark_text_col: str = "text",
                             window_words: int = WINDOW_WORDS, into: str = "overlap") -> DataFrame:
@@ -120,25 +137,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text_col
     items are searched like any others; items with a null id or text are left out. A column already
     named `into` is replaced.
     """
-    spark = documents.sparkSession
-    kind = "struct<n_words: bigint, spans: array<struct<start: int, end: int>>, items: array<bigint>>"
     passes = _passes(benchmark, item_col, benchmark_text_col)
-    found = []
-    for i, rows in enumerate(passes):
-        shared = spark.sparkContext.broadcast([(r.item, r.text) for r in rows.collect()])
-        found.append(f"_{into}_{i}")
-
-        @arrow_udf(kind)
-        def overlap(texts: pa.Array, shared=shared) -> pa.Array:
-            matchers = _task_matchers(shared, window_words)
-            out = [search(t.as_py(), matchers) for t in texts]
-            return pa.array([{"n_words": n, "spans": [{"start": a, "end": b} for a, b in spans], "items": items}
-                             for n, spans, items in out],
-                            pa.struct([("n_words", pa.int64()),
-                                       ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                                       ("items", pa.list_(pa.int64()))]))
-
-        documents = documents.withColumn(found[-1], overlap(F.col(text_col)))
+    found = [f"_{into}_{i}" for i in range(len(passes))]
+    for name, rows in zip(found, passes):
+        documents = documents.withColumn(name, _searcher(rows, window_words)(F.col(text_col)))
         if len(passes) > 1:
             documents = stored(documents, "overlap")  # so that the next pass does not hold this one's tables
     if len(passes) == 1:
