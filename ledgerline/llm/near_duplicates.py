@@ -28,7 +28,13 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, BAND_VALUES = 32, 6
 # Rounds in which bucket members meet one random member, before the remaining pairs are compared.
-RANDOM_ROUNDS = 3
+RANDOM_ROUNDS = 4
+# Members that one document is compared with in such a round, out of those it meets in its buckets.
+MET_IN_ROUND = 4
+# Largest bucket whose pairs are listed for comparison.
+SMALL_BUCKET = 50
+# Ids of this number are sent to every task at most; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _FUNCTIONS = BANDS * BAND_VALUES // 2
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, _FUNCTIONS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -40,6 +46,7 @@ _SHINGLES_AT_ONCE = 4096
 # A sketch keeps four bits of each signature value, 16 values in each 64-bit number.
 _CELLS = 0x1111111111111111
 _SKETCH_NUMBERS = 2 * _FUNCTIONS // 16
+_SKETCH = [f"s{i}" for i in range(_SKETCH_NUMBERS)]
 
 
 def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -82,8 +89,8 @@ def _fingerprint(text: str | None, size: int, hashes: WordHashes) -> dict:
 def _unlike_cells(a: str, b: str):
     """Number of signature values that differ, as far as the sketches tell."""
     total = F.lit(0)
-    for i in range(_SKETCH_NUMBERS):
-        x = F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))
+    for s in _SKETCH:
+        x = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         total = total + F.bit_count(x.bitwiseAND(F.lit(_CELLS)))
@@ -91,19 +98,58 @@ def _unlike_cells(a: str, b: str):
 
 
 def _may_link(a: str, b: str, percent: int):
-    """Neither the set sizes nor the sketches (five standard deviations off) rule the link out."""
+    """Neither the set sizes nor the sketches (four standard deviations off) rule the link out."""
     values, unlike = 2 * _FUNCTIONS, (1 - percent / 100) * 15 / 16
-    most = values * unlike + 5 * (values * unlike * (1 - unlike)) ** 0.5
+    most = values * unlike + 4 * (values * unlike * (1 - unlike)) ** 0.5
     sizes = F.least(F.col(f"{a}.n"), F.col(f"{b}.n")) * 100 >= F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n")) * percent
     return sizes & (_unlike_cells(a, b) <= F.lit(int(most) + 1))
 
 
+def _similar(a: str, b: str, percent: int):
+    """The full shingle sets are similar enough."""
+    common = F.size(F.array_intersect(a, b))
+    return common * 100 >= (F.size(a) + F.size(b) - common) * percent
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The distinct pairs (id, met) that are linked, as (a, b) with a < b."""
+    pairs = pairs.select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
     with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
     with_b = with_a.join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
-    common = F.size(F.array_intersect("found_a", "found_b"))
-    return with_b.where(common * 100 >= (F.size("found_a") + F.size("found_b") - common) * percent).select("a", "b")
+    return with_b.where(_similar("found_a", "found_b", percent)).select("a", "b")
+
+
+def _links_to_met(entries: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of members to the one that their bucket meets in this round.
+
+    Of the many that a document may meet, the likeliest of each of a few shares is enough for a round.
+    """
+    met = about.select(F.col("id").alias("met"), F.col("x").alias("y"))
+    pairs = entries.where("id != met").select("id", "met").distinct().join(about, "id").join(met, "met").where(
+        (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
+    pairs = pairs.groupBy("id", F.pmod(F.xxhash64("met"), F.lit(MET_IN_ROUND)).alias("share")).agg(
+        F.min_by("met", _unlike_cells("x", "y")).alias("met"))
+    return _confirmed(pairs, sets, percent)
+
+
+def _remaining_links(entries: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link between members of a bucket that are still in different components.
+
+    A small bucket gives a few pairs for each member, which then meet their shingle sets. In a large
+    one the members carry their sets, so that only true links ever leave the join; a pair is compared
+    in the first bucket it shares.
+    """
+    apart = (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent)
+    small = entries.where(F.col("members") <= SMALL_BUCKET).join(about, "id").select("key", "x")
+    pairs = small.join(small.withColumnRenamed("x", "y"), "key").where(apart).select(
+        F.col("x.id").alias("id"), F.col("y.id").alias("met"))
+    large = entries.where(F.col("members") > SMALL_BUCKET).join(about, "id").join(sets, "id").select(
+        "key", "band", "x", F.struct("bands", "found").alias("p"))
+    other = large.select("key", F.col("x").alias("y"), F.col("p").alias("q"))
+    met_before = F.arrays_overlap(F.slice("p.bands", 1, F.col("band")), F.slice("q.bands", 1, F.col("band")))
+    links = large.join(other, "key").where(apart & ~met_before & _similar("p.found", "q.found", percent)).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return _confirmed(pairs, sets, percent).union(links).distinct()
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,36 +179,30 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     prints = stored(texts.select("id", fingerprint("text").alias("f")).select("id", "f.*"), "fingerprints")
     groups = prints.where(F.col("n") > 0).groupBy("same").agg(F.min("id").alias("node"))
     nodes = prints.join(groups.select(F.col("node").alias("id")).distinct(), "id", "left_semi").where(F.col("n") > 0)
-    postings = nodes.select("id", F.explode("bands").alias("key"))
+    postings = nodes.select("id", F.posexplode("bands").alias("band", "key"))
     shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     entries = stored(postings.join(shared, "key", "left_semi"), "entries")
     candidates = stored(nodes.join(entries.select("id").distinct(), "id", "left_semi").select(
-        "id", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_NUMBERS)]), "candidates")
-    sets = stored(texts.join(candidates.select("id"), "id", "left_semi").select("id", shingle_set("text").alias("found")),
-                  "shingles")
+        "id", "n", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)]), "candidates")
+    wanted = candidates.select("id")
+    if wanted.count() <= BROADCAST_IDS:  # one number each, so that the texts need no shuffle
+        wanted = F.broadcast(wanted)
+    sets = stored(texts.join(wanted, "id", "left_semi").select("id", shingle_set("text").alias("found")), "shingles")
 
     labels = candidates.select("id", F.col("id").alias("component"))
     for step in range(RANDOM_ROUNDS + 1):
-        members = entries.join(candidates.join(labels, "id"), "id")
-        about = F.struct("id", "component", "n", *[f"s{i}" for i in range(_SKETCH_NUMBERS)])
-        split = members.groupBy("key").agg(
-            F.min("component").alias("first"), F.max("component").alias("last"),
+        split = entries.join(labels, "id").groupBy("key").agg(
+            F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("members"),
             F.min_by("id", F.xxhash64("id", F.lit(step))).alias("met")).where(F.col("first") != F.col("last"))
-        one = members.select("key", about.alias("x"))
+        unsettled = entries.join(split.drop("first", "last"), "key")
+        about = candidates.join(labels, "id").select("id", F.struct("id", "component", "n", *_SKETCH).alias("x"))
         if step < RANDOM_ROUNDS:
-            met = split.select("key", F.col("met").alias("id")).join(candidates.join(labels, "id"), "id")
-            other = met.select("key", about.alias("y"))
-            apart = F.col("x.component") != F.col("y.component")
+            links = stored(_links_to_met(unsettled, about, sets, min_percent), "links")
         else:
-            other = members.join(split, "key", "left_semi").select("key", about.alias("y"))
-            apart = F.col("x.component") < F.col("y.component")
-        pairs = one.join(other, "key").where(apart & _may_link("x", "y", min_percent)).select(
-            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        links = stored(_confirmed(pairs, sets, min_percent), "links")
+            full = candidates.select("id", "bands").join(sets, "id")
+            links = stored(_remaining_links(stored(unsettled, "entries"), about, full, min_percent), "links")
         if links.isEmpty():
-            if step < RANDOM_ROUNDS:
-                continue
-            break
+            continue
         ends = links.join(labels.select(F.col("id").alias("a"), F.col("component").alias("p")), "a").join(
             labels.select(F.col("id").alias("b"), F.col("component").alias("q")), "b")
         merged = connected_components(ends.select(F.col("p").alias("a"), F.col("q").alias("b")).where("a != b"))
