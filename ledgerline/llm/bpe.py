@@ -21,13 +21,10 @@ CACHED_PIECES = 1_000_000
 CHARS_AT_ONCE = 1_000_000
 
 
-def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Ranks by token of a file with a base64 token and its rank on each line.
-
-    A vocabulary is small by nature, tens of thousands of lines, and every task needs all of it.
-    """
-    rows = spark.read.text(path).where(F.length("value") > 0).collect()
-    pairs = (r.value.split() for r in rows)
+def load_ranks(path: str) -> dict[bytes, int]:
+    """Ranks by token of a file on this machine with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        pairs = [line.split() for line in lines if line.strip()]
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 

@@ -47,7 +47,7 @@ def encoded_documents(spark: SparkSession, path: str, tokenizer_dir: str | None
 
     The rank file is in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
     """
-    ranks = bpe.load_ranks(spark, f"file://{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    ranks = bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
     encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
     ids = F.col("tokens.ids")
     return _table(spark, path, "documents").select("doc_id", encode("text").alias("tokens")).select(
