@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 # An optional sign, digits, and optionally '.' with one or two digits, whose
 # absolute value is below 10^10 (at most ten significant integer digits).
-AMOUNT_PATTERN = r"^[+-]?0*[0-9]{1,10}(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[+-]?0*[0-9]{1,10}(\.[0-9]{1,2})?\z"
 # 'yyyy-mm-dd' with an optional ' hh:mm:ss'.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def strip(col) -> Column:
-    """Remove surrounding white space (Spark's trim removes only spaces)."""
+    """Remove surrounding white space of any kind, such as no-break spaces and line separators."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+\z", "")
 
 
 def amount_ok(text: Column) -> Column:
@@ -23,7 +23,7 @@ def amount_ok(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """decimal(12,2) of a well-formed amount, NULL otherwise."""
-    return F.when(amount_ok(text), text.cast("decimal(12,2)"))
+    return F.when(amount_ok(text), text.try_cast("decimal(12,2)"))
 
 
 def parse_datetime(text: Column) -> Column:

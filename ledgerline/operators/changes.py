@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import small_side
+from ledgerline.session import stored as stored_once
 from ledgerline.sources import schemas
 
 VALUE_COLUMNS = ("user_id", "category_id", "amount", "transaction_date", "description", "type")
@@ -83,11 +84,6 @@ class Replay:
         return self.untouched.select(*TXN_COLUMNS).unionByName(
             self.touched_final.where(F.col("present")).select(*TXN_COLUMNS))
 
-    def materialize(self) -> "Replay":
-        """Checkpoint the replayed part (it is small: only the ids the feed touches), so that
-        writing the table and the audit rows does not replay the feed twice."""
-        return Replay(self.untouched, self.touched_final.checkpoint(), self.changes.checkpoint())
-
     def audit_rows(self, audit_id_base: int) -> DataFrame:
         """The change rows as audit log rows, audit_id = audit_id_base + seq."""
         return self.changes.select(
@@ -162,6 +158,8 @@ def _fold(events: DataFrame, chunked: bool) -> tuple[DataFrame, DataFrame]:
     same = F.lit(True)
     for c in VALUE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col("_before")[c])
+    # The change rows and the final states both come from this one copy of the replayed events.
+    ev = stored_once(ev, "replay")
     moved = (op == "BASE") | (F.col("_effective") & ((op == "INSERT") | ((op == "UPDATE") & ~same)))
     created = F.when(op == "BASE", F.col("created_at")).when(F.col("_effective") & (op == "INSERT"), F.col("changed_at"))
     updated = F.when(op == "BASE", F.col("updated_at")).when(moved, F.col("changed_at"))

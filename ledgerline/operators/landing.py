@@ -38,7 +38,7 @@ def tag_landing(landing: DataFrame, users: DataFrame, categories: DataFrame) ->
     lost_cats = small_side(dangling_keys(landing.select("category_id"), [categories.select("category_id")]).withColumn(
         "_no_cat", F.lit(True)))
     pairs = landing.select("category_id", type_text.alias("_type")).where(
-        F.col("category_id").isNotNull() & F.col("_type").isin(*schemas.TXN_TYPES)).distinct()
+        F.col("category_id").isNotNull() & F.col("_type").isNotNull()).distinct()
     bad_types = small_side(pairs.join(categories.select("category_id", F.lower("type").alias("_category_type")),
                                       "category_id").where(F.col("_type") != F.col("_category_type")).select(
         "category_id", "_type", F.lit(True).alias("_bad_type")))

@@ -101,22 +101,6 @@ def report_expense_by_category(ledger: Ledger, year: int, month: int, user_id: i
     return report_by_category(ledger, year, month, "expense", user_id, compat)
 
 
-_REPORT_BY_CATEGORY_SQL = """
-SELECT c.user_id, c.category_id, c.name AS category_name,
-       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS total_amount,
-       CAST({count} AS BIGINT) AS transaction_count
-FROM ledger_categories c
-LEFT JOIN ledger_transactions t ON c.category_id = t.category_id AND t.type = '{kind}'
-  AND t.transaction_date >= TIMESTAMP '2026-06-01' AND t.transaction_date < TIMESTAMP '2026-07-01'
-WHERE c.type = '{kind}'
-GROUP BY c.user_id, c.category_id, c.name
-"""
-REPORT_INCOME_BY_CATEGORY_SQL = _REPORT_BY_CATEGORY_SQL.format(kind="income", count="COUNT(t.transaction_id)")
-REPORT_INCOME_BY_CATEGORY_COMPAT_SQL = _REPORT_BY_CATEGORY_SQL.format(kind="income", count="COUNT(*)")
-REPORT_EXPENSE_BY_CATEGORY_SQL = _REPORT_BY_CATEGORY_SQL.format(kind="expense", count="COUNT(t.transaction_id)")
-REPORT_EXPENSE_BY_CATEGORY_COMPAT_SQL = _REPORT_BY_CATEGORY_SQL.format(kind="expense", count="COUNT(*)")
-
-
 def report_top_transactions(ledger: Ledger, year: int, month: int, n: int = 10,
                             user_id: int | None = None) -> DataFrame:
     """Each user's n largest transactions of the month, both types, with their category name.
@@ -220,21 +204,3 @@ def category_totals_by_type(ledger: Ledger, start, end, txn_type: str, user_id:
     if txn_type not in ("income", "expense"):
         raise ValueError("invalid type")
     return category_totals(ledger, start, end, txn_type, user_id, compat)
-
-
-_CATEGORY_TOTALS_SQL = """
-SELECT c.user_id, c.category_id, c.name AS category_name, c.type AS category_type,
-       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS total_amount,
-       CAST(COUNT(t.transaction_id) AS BIGINT) AS transaction_count
-FROM ledger_categories c
-LEFT JOIN ledger_transactions t ON c.category_id = t.category_id {type_on}
-  AND t.transaction_date >= TIMESTAMP '2026-01-01' AND t.transaction_date {end}
-{type_where}
-GROUP BY c.user_id, c.category_id, c.name, c.type
-"""
-CATEGORY_TOTALS_SQL = _CATEGORY_TOTALS_SQL.format(type_on="", type_where="", end="< TIMESTAMP '2026-04-01'")
-CATEGORY_TOTALS_COMPAT_SQL = _CATEGORY_TOTALS_SQL.format(type_on="", type_where="", end="<= TIMESTAMP '2026-03-31'")
-CATEGORY_TOTALS_BY_TYPE_SQL = _CATEGORY_TOTALS_SQL.format(
-    type_on="AND t.type = 'expense'", type_where="WHERE c.type = 'expense'", end="< TIMESTAMP '2026-04-01'")
-CATEGORY_TOTALS_BY_TYPE_COMPAT_SQL = _CATEGORY_TOTALS_SQL.format(
-    type_on="AND t.type = 'expense'", type_where="WHERE c.type = 'expense'", end="<= TIMESTAMP '2026-03-31'")

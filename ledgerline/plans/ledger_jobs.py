@@ -25,14 +25,33 @@ def _store(spark: SparkSession, out: str | None, job: str) -> VersionedStore:
     return VersionedStore(spark, out or new_run_dir(spark, job))
 
 
+def open_ledger(store: VersionedStore, base: Ledger | None = None) -> Ledger:
+    """The ledger as of the store's latest version; tables that the store does not hold come from `base`."""
+    snapshot = store.latest()
+    held = snapshot.tables if snapshot else {}
+
+    def table(name: str, schema, other: str) -> DataFrame:
+        if name in held:
+            return snapshot.read(name).select(*schema.fieldNames())
+        if base is None:
+            raise ValueError(f"{store.root} holds no table {name}")
+        return getattr(base, other)
+
+    return Ledger(users=table("users", schemas.USERS, "users"),
+                  categories=table("categories", schemas.CATEGORIES, "categories"),
+                  transactions=table("transactions", schemas.TRANSACTIONS, "transactions"),
+                  audit=table("audit_log", schemas.AUDIT_LOG, "audit"))
+
+
 def _publish_changes(spark: SparkSession, path: str, out: str | None, job: str, replay) -> DataFrame:
-    ledger = load_ledger(spark, path)
     feed = read_table(spark, path, "transaction_feed")
-    result = replay(ledger.transactions, feed).materialize()
     store = _store(spark, out, job)
+    ledger = open_ledger(store, base=load_ledger(spark, path))
+    result = replay(ledger.transactions, feed)
     version = store.begin()
     version.write("transactions", result.table)
-    version.reference("audit_log", [table_path(path, "transaction_audit_log")], schemas.AUDIT_LOG)
+    if version.base is None or "audit_log" not in version.base.tables:
+        version.reference("audit_log", [table_path(path, "transaction_audit_log")], schemas.AUDIT_LOG)
     version.write("audit_log", result.audit_rows(changes.max_id(ledger.audit, "audit_id")), append=True)
     snapshot = version.commit({"job": job})
     return snapshot.read("transactions").select(*TXN_COLUMNS)
@@ -101,17 +120,20 @@ def ingest_landing_transactions(spark: SparkSession, path: str, out: str | None
 
     The whole batch is validated and written to the quarantine before anything
     is appended; the appended transactions and audit rows are new parts of a new
-    store version that keeps the stored tables as they are.
+    store version that keeps the stored tables as they are. A store that already
+    has versions is added to: its own transactions and ids count, not the folder's.
     """
-    ledger = load_ledger(spark, path)
     lines = read_table(spark, path, "transaction_landing")
-    max_txn = changes.max_id(ledger.transactions, "transaction_id")
     store = _store(spark, out, "ingest_landing_transactions")
+    ledger = open_ledger(store, base=load_ledger(spark, path))
+    max_txn = changes.max_id(ledger.transactions, "transaction_id")
 
     staged = store.begin()
     staged.write("landing_results", landing.ingest_landing(lines, ledger.users, ledger.categories, max_txn))
-    staged.reference("transactions", [table_path(path, "ledger_transactions")], schemas.TRANSACTIONS)
-    staged.reference("audit_log", [table_path(path, "transaction_audit_log")], schemas.AUDIT_LOG)
+    for name, source, schema in (("transactions", "ledger_transactions", schemas.TRANSACTIONS),
+                                 ("audit_log", "transaction_audit_log", schemas.AUDIT_LOG)):
+        if staged.base is None or name not in staged.base.tables:
+            staged.reference(name, [table_path(path, source)], schema)
     results = staged.commit({"job": "ingest_landing_transactions", "stage": "validated"}).read("landing_results")
 
     version = store.begin()

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -61,7 +62,9 @@ class Snapshot:
         parts = entry["parts"]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        # Parts may differ in how they are partitioned, so each is read from its own root.
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p).select(*schema.names)
+                                              for p in parts])
 
     def parts(self, name: str) -> list:
         return list(self.tables[name]["parts"])
@@ -151,5 +154,7 @@ class PendingVersion:
         doc = {"version": self.number, "tables": self.tables, "meta": meta or {}}
         fs, p = _fs(self.store.spark, self.store._manifest_dir())
         fs.mkdirs(p)
+        if self.number in self.store.versions():
+            raise RuntimeError(f"version {self.number} of {self.store.root} was published by another writer")
         _write_text(self.store.spark, f"{self.store._manifest_dir()}/{self.number}.json", json.dumps(doc))
         return Snapshot(self.store.spark, self.number, self.tables, meta or {})

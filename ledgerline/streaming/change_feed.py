@@ -75,7 +75,7 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
         return
     history = feed_log.join(touched, "transaction_id", "left_semi")
     base = current.read("base").join(touched, "transaction_id", "left_semi")
-    replay = changes.replay_changes(base, history, reduced=True, touched=touched).materialize()
+    replay = changes.replay_changes(base, history, reduced=True, touched=touched)
     stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
     version.write("overlay", replay.touched_final.select(*TXN_COLUMNS, "present", stamp), append=True)
     version.write("feed_audit", replay.audit_rows(current.meta["audit_id_base"]).select("*", stamp), append=True)

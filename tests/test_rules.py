@@ -84,7 +84,7 @@ def test_landing_rules_on_odd_lines(spark):
         5: (_line(5, "0", "2026-02-30", "expense"), ["positive", "date_format"]),
         6: (_line(6, "10000000000", "2026-07-03 25:00:00", "expense"), ["amount_format", "date_format"]),
         7: (_line(7, "9999999999.99", None, "income"), ["type_match"]),
-        8: (_line(8, "5", "03/07/2026", "transfer"), ["date_format", "type_value"]),
+        8: (_line(8, "5", "03/07/2026", "transfer"), ["date_format", "type_value", "type_match"]),
         9: (_line(9, "N/A", "2026", None, user=None, category=99), ["user_fk", "category_fk", "amount_format",
                                                                       "date_format", "type_value"]),
         10: (_line(10, "", "2026-00-10", "expense", description="x" * 256), ["amount_format", "date_format", "length"]),
@@ -199,7 +199,7 @@ def test_landing_tags_against_python_rules(spark):
         kind = r.type_text.strip().lower() if r.type_text is not None else None
         if kind not in ("income", "expense"):
             reasons.append("type_value")
-        elif r.category_id in cats and cats[r.category_id] is not None and kind != cats[r.category_id].lower():
+        if kind is not None and r.category_id in cats and cats[r.category_id] is not None and kind != cats[r.category_id].lower():
             reasons.append("type_match")
         if r.description is not None and len(r.description.strip()) > 255:
             reasons.append("length")

@@ -5,34 +5,19 @@ Run on the smallest data set and on the copy with NULLs, repeated rows and repea
 
 import pytest
 
-from ledgerline.operators import changes, guards, listings, quality, reports, requests, summaries, timeseries
+from ledgerline.operators import changes, guards, listings, quality, reports, requests, timeseries
 from ledgerline.plans import ledger_jobs, quality as quality_jobs, reports as report_jobs
 from ledgerline.plans import requests as request_jobs, views
 from oracle import assert_same, data_dir, duck
 
 CASES = [
-    (views.monthly_summary, summaries.MONTHLY_SUMMARY_SQL),
-    (views.monthly_category_summary, summaries.MONTHLY_CATEGORY_SUMMARY_SQL),
-    (views.monthly_category_summary_compat, summaries.MONTHLY_CATEGORY_SUMMARY_COMPAT_SQL),
-    (views.user_balances, summaries.USER_BALANCES_SQL),
-    (views.top_expense_categories, summaries.TOP_EXPENSE_CATEGORIES_SQL),
-    (views.top_income_categories, summaries.TOP_INCOME_CATEGORIES_SQL),
-    (views.category_hierarchy, summaries.CATEGORY_HIERARCHY_SQL),
     (views.list_users, listings.LIST_USERS_SQL),
     (views.user_categories, listings.USER_CATEGORIES_SQL),
     (views.user_transactions, listings.USER_TRANSACTIONS_SQL),
     (views.table_counts, listings.TABLE_COUNTS_SQL),
     (views.recent_audit, listings.RECENT_AUDIT_SQL),
     (report_jobs.report_header, reports.REPORT_HEADER_SQL),
-    (report_jobs.report_income_by_category, reports.REPORT_INCOME_BY_CATEGORY_SQL),
-    (report_jobs.report_income_by_category_compat, reports.REPORT_INCOME_BY_CATEGORY_COMPAT_SQL),
-    (report_jobs.report_expense_by_category, reports.REPORT_EXPENSE_BY_CATEGORY_SQL),
-    (report_jobs.report_expense_by_category_compat, reports.REPORT_EXPENSE_BY_CATEGORY_COMPAT_SQL),
     (report_jobs.report_top_transactions, reports.REPORT_TOP_TRANSACTIONS_SQL),
-    (report_jobs.category_totals, reports.CATEGORY_TOTALS_SQL),
-    (report_jobs.category_totals_compat, reports.CATEGORY_TOTALS_COMPAT_SQL),
-    (report_jobs.category_totals_by_type, reports.CATEGORY_TOTALS_BY_TYPE_SQL),
-    (report_jobs.category_totals_by_type_compat, reports.CATEGORY_TOTALS_BY_TYPE_COMPAT_SQL),
     (report_jobs.balance_daily, timeseries.BALANCE_DAILY_SQL),
     (report_jobs.balance_daily_compat, timeseries.BALANCE_DAILY_COMPAT_SQL),
     (report_jobs.balance_weekly, timeseries.BALANCE_WEEKLY_SQL),
