@@ -57,8 +57,10 @@ def branches(messages: DataFrame, max_branches: int = 1) -> DataFrame:
     best = Window.partitionBy("tree").orderBy(F.col("total").desc(), "id")
     path = rooted.join(parents, ["tree", "id"], "left_anti").withColumn("branch", F.row_number().over(best)).where(
         F.col("branch") <= max_branches).select("tree", "branch", "id")
+    path = stored(path, "paths")
     for jump in reversed(jumps[:-1]):
-        path = path.union(path.join(jump, ["tree", "id"]).where(F.col("up").isNotNull()).select("tree", "branch", "up"))
+        above = path.join(jump, ["tree", "id"]).where(F.col("up").isNotNull()).select("tree", "branch", "up")
+        path = stored(path.union(above), "paths")
     return path.join(rooted.select("tree", "id", "depth"), ["tree", "id"])
 
 
