@@ -16,7 +16,7 @@ from ledgerline.llm.pretokens import piece_starts
 from ledgerline.llm.workers import arrow_udf
 
 # Distinct pre-tokens whose ids a task remembers; beyond it the memory starts anew.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 # Characters that are split at once, which bounds the scan's arrays. One longer text is split alone.
 CHARS_AT_ONCE = 1_000_000
 
