@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product with multi-index hashing.
 
 Learned rotations turn every vector into a binary code. A code is cut into 8-bit parts, and each part
-has an index from its value to the rows that have it. Two codes within distance r differ by at most
-r / parts bits in one part at least, so looking up all values that close to the query's parts finds
-every code within r. Their vectors are then compared exactly.
+has an index from its value to the rows that have it. The radius is shared out among the parts so that
+a code within it is within at least one part's share; looking up all values that close to the query's
+parts therefore finds every code within the radius. Their vectors are then compared exactly.
 
 The radius follows from the data: it is where a vector as near as the k-th best so far would still
 have its code, with a margin.
@@ -26,7 +26,7 @@ PARTS = CODE_BITS // PART_BITS
 # Vectors that the rotations are learned from, chosen by a hash of their id.
 TRAINING_VECTORS = 10_000
 # Margin of the radius, in standard deviations of the distance between codes at a given angle.
-MARGIN = 2.0
+MARGIN = 1.5
 # Queries sent to every task at once, and rows indexed at once.
 QUERY_BLOCK, INDEX_ROWS = 5_000, 16_384
 # The first rows are all compared, to have a radius to start with.
@@ -75,8 +75,12 @@ class PartIndex:
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code is at most `radius` bits from this one."""
         found = np.zeros(len(self.codes), bool)
-        close = _close_values(radius // PARTS)
-        for part, rows, starts in zip(code.tolist(), self.rows, self.starts):
+        # Were every part further off than its own share here, the whole would be beyond the radius.
+        share, wider = divmod(radius + 1, PARTS)
+        for i, (part, rows, starts) in enumerate(zip(code.tolist(), self.rows, self.starts)):
+            close = _close_values(share - (i >= wider))
+            if not len(close):
+                break
             found[np.concatenate([rows[starts[v]:starts[v + 1]] for v in (close ^ part).tolist()])] = True
         rows = np.flatnonzero(found)
         distance = np.bitwise_count(self.codes[rows] ^ code.view(np.uint64)).sum(1)
