@@ -39,27 +39,27 @@ def branches(messages: DataFrame, max_branches: int = 1) -> DataFrame:
     nodes = messages.where(F.col("id").isNotNull()).groupBy("tree", "id").agg(
         F.min("parent").alias("parent"), F.max(F.coalesce("score", F.lit(0.0))).alias("score"))
     known = nodes.select("tree", F.col("id").alias("parent"), F.col("id").alias("up"))
-    jumps = [stored(nodes.join(known, ["tree", "parent"], "left").select(
-        "tree", "id", "up", F.lit(1).cast("bigint").alias("depth"), F.col("score").cast("double").alias("total")), "jumps")]
-    waiting = None
-    while True:
-        left = jumps[-1].where(F.col("up").isNotNull()).count()
-        if left in (0, waiting):  # unchanged: what is left leads into loops
-            break
-        waiting = left
-        above = jumps[-1].select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
-                                 F.col("depth").alias("more"), F.col("total").alias("extra"))
-        jumps.append(stored(jumps[-1].join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), "jumps"))
-    rooted = jumps[-1].where(F.col("up").isNull())
-    parents = jumps[0].select("tree", F.col("up").alias("id")).where(F.col("id").isNotNull()).distinct()
+    state = stored(nodes.join(known, ["tree", "parent"], "left").select(
+        "tree", "id", "up", F.lit(1).cast("bigint").alias("depth"), F.col("score").cast("double").alias("total")), "jumps")
+    rooted, jumps, before = state.where(F.col("up").isNull()), [], None
+    parents = state.select("tree", F.col("up").alias("id")).where(F.col("id").isNotNull()).distinct()
+    waiting = state.where(F.col("up").isNotNull())
+    while (left := waiting.count()) not in (0, before):  # unchanged: what is left leads into loops
+        before = left
+        jumps.append(waiting.select("tree", "id", "up"))
+        above = rooted.union(waiting).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
+            F.col("total").alias("extra"))
+        state = stored(waiting.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("extra")).alias("total")), "jumps")
+        rooted, waiting = rooted.union(state.where(F.col("up").isNull())), state.where(F.col("up").isNotNull())
     best = Window.partitionBy("tree").orderBy(F.col("total").desc(), "id")
     path = rooted.join(parents, ["tree", "id"], "left_anti").withColumn("branch", F.row_number().over(best)).where(
         F.col("branch") <= max_branches).select("tree", "branch", "id")
     path = stored(path, "paths")
-    for jump in reversed(jumps[:-1]):
-        above = path.join(jump, ["tree", "id"]).where(F.col("up").isNotNull()).select("tree", "branch", "up")
+    for jump in reversed(jumps):
+        above = path.join(jump, ["tree", "id"]).select("tree", "branch", "up")
         path = stored(path.union(above), "paths")
     return path.join(rooted.select("tree", "id", "depth"), ["tree", "id"])
 
