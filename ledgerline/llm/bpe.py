@@ -16,9 +16,10 @@ from ledgerline.llm.pretokens import piece_starts
 from ledgerline.llm.workers import arrow_udf
 
 # Distinct pre-tokens whose ids a task remembers; beyond it the memory starts anew.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 # Characters that are split at once, which bounds the scan's arrays. One longer text is split alone.
 CHARS_AT_ONCE = 1_000_000
+_ROWS_AT_ONCE = 500
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -121,7 +122,10 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
     @arrow_udf("struct<ids: array<int>, ends: array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         lengths = _task_tokens(shared)[1]
-        packed = encode_texts([t or "" for t in texts.to_pylist()], _task_pieces(shared))
+        packed: list[bytes] = []
+        for start in range(0, len(texts), _ROWS_AT_ONCE):
+            part = texts.slice(start, _ROWS_AT_ONCE).to_pylist()
+            packed += encode_texts([t or "" for t in part], _task_pieces(shared))
         ends = [np.cumsum(lengths[np.frombuffer(p, "<i4")], dtype="<i4").tobytes() for p in packed]
         return pa.StructArray.from_arrays([_lists(packed), _lists(ends)], names=["ids", "ends"])
 

@@ -7,7 +7,7 @@ import xxhash
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Distinct words whose hashes a task remembers; beyond it the memory starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):
