@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import functools
 import hashlib
 import heapq
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.pretokens import piece_starts
-from ledgerline.llm.workers import arrow_udf
+from ledgerline.llm.workers import arrow_udf, held
 
 # Distinct pre-tokens whose ids a task remembers; beyond it the memory starts anew.
 CACHED_PIECES = 300_000
@@ -96,18 +95,16 @@ def _lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
-@functools.lru_cache(maxsize=2)
-def _task_pieces(shared) -> _Pieces:
-    return _Pieces(shared.value)
-
-
-@functools.lru_cache(maxsize=2)
-def _task_tokens(shared) -> tuple[list[bytes], np.ndarray]:
-    ranks = shared.value
+def _tokens(ranks: dict[bytes, int]) -> list[bytes]:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens, np.array([len(t) for t in tokens], np.int32)
+    return tokens
+
+
+def _for_encoding(ranks: dict[bytes, int]) -> tuple[_Pieces, np.ndarray]:
+    """The memory of pre-tokens, and every token's number of bytes."""
+    return _Pieces(ranks), np.array([len(t) for t in _tokens(ranks)], np.int32)
 
 
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
@@ -121,11 +118,11 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
 
     @arrow_udf("struct<ids: array<int>, ends: array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
-        lengths = _task_tokens(shared)[1]
+        pieces, lengths = held(shared, _for_encoding)
         packed: list[bytes] = []
         for start in range(0, len(texts), _ROWS_AT_ONCE):
             part = texts.slice(start, _ROWS_AT_ONCE).to_pylist()
-            packed += encode_texts([t or "" for t in part], _task_pieces(shared))
+            packed += encode_texts([t or "" for t in part], pieces)
         ends = [np.cumsum(lengths[np.frombuffer(p, "<i4")], dtype="<i4").tobytes() for p in packed]
         return pa.StructArray.from_arrays([_lists(packed), _lists(ends)], names=["ids", "ends"])
 
@@ -138,7 +135,7 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = _task_tokens(shared)[0]
+        tokens = held(shared, _tokens)
         return pa.array([None if x is None else b"".join([tokens[i] for i in x.values.to_numpy(zero_copy_only=False)])
                          for x in ids], pa.binary())
 

@@ -7,14 +7,13 @@ zero, the block's bucket holds the few windows that end in it, and these are com
 
 from __future__ import annotations
 
-import functools
 from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.workers import arrow_udf
+from ledgerline.llm.workers import arrow_udf, held
 from ledgerline.session import stored
 
 WINDOW_WORDS = 10
@@ -73,11 +72,6 @@ def build_matchers(items: list[tuple[int, str]], window_words: int) -> list[Matc
     return [Matcher(windows, length) for length, windows in sorted(by_length.items())]
 
 
-@functools.lru_cache(maxsize=2)
-def _task_matchers(shared, window_words: int) -> list[Matcher]:
-    return build_matchers(shared.value, window_words)
-
-
 def search(text: str | None, matchers: list[Matcher]) -> tuple[int, list[tuple[int, int]], list[int]]:
     """Number of words, merged [start, end) word spans inside occurrences, and the items found."""
     found = words(text)
@@ -114,7 +108,7 @@ def _searcher(items: DataFrame, window_words: int):
 
     @arrow_udf("struct<n_words: bigint, spans: array<struct<start: int, end: int>>, items: array<bigint>>")
     def overlap(texts: pa.Array) -> pa.Array:
-        matchers = _task_matchers(shared, window_words)
+        matchers = held(shared, build_matchers, window_words)
         out = [search(t.as_py(), matchers) for t in texts]
         return pa.array([{"n_words": n, "spans": [{"start": a, "end": b} for a, b in spans], "items": items}
                          for n, spans, items in out],

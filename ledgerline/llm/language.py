@@ -7,7 +7,6 @@ reliable its classifier is, names the language, so a few wrong bits do not matte
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,11 +126,6 @@ def train_language_model(documents: DataFrame, usable: Column | None = None, id_
     return fit(np.stack([np.frombuffer(r.x, np.float32) for r in rows]), [r.lang for r in rows])
 
 
-@functools.lru_cache(maxsize=2)
-def _task_model(shared) -> LanguageModel:
-    return shared.value
-
-
 def identify_language(documents: DataFrame, model: LanguageModel | None, text_col: str = "text",
                       into: str = "language") -> DataFrame:
     """Documents with a column `into`: struct<lang: string, score: double, ambiguous: boolean>.
@@ -143,7 +137,7 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text_co
 
     @arrow_udf("struct<lang: string, score: double, ambiguous: boolean>")
     def language(texts: pa.Array) -> pa.Array:
-        model, names, scores = _task_model(shared), [], []
+        model, names, scores = shared.value, [], []
         for start in range(0, len(texts), 500):
             part = [t or "" for t in texts[start:start + 500].to_pylist()]
             if model is None:

@@ -6,7 +6,6 @@ penalty keeps most weights at exactly zero, so the finished model is a short lis
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontaminate import words
 from ledgerline.llm.hashing import WordHashes, chain
-from ledgerline.llm.workers import arrow_udf
+from ledgerline.llm.workers import arrow_udf, held
 from ledgerline.session import stored
 
 FEATURE_BITS = 20
@@ -107,9 +106,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column
     return state.model()
 
 
-@functools.lru_cache(maxsize=2)
-def _task_model(shared) -> tuple[float, np.ndarray, WordHashes]:
-    return shared.value.bias, shared.value.table(), WordHashes()
+def _for_scoring(model: ToxicityModel) -> tuple[float, np.ndarray, WordHashes]:
+    return model.bias, model.table(), WordHashes()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text",
@@ -123,7 +121,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
 
     @arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        bias, table, hashes = _task_model(shared)
+        bias, table, hashes = held(shared, _for_scoring)
         margins = [bias + table[features(t.as_py(), hashes)].sum() for t in texts]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
 

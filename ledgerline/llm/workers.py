@@ -20,6 +20,22 @@ def _send_package(application_id: str) -> None:
     SparkSession.active().sparkContext.addPyFile(archive)
 
 
+_held: dict = {}
+
+
+def held(shared, build, *details):
+    """What `build(shared.value, *details)` gives, kept by this worker until it works on something else.
+
+    Workers outlive their tasks, so what many tasks of one job need is built once, and what an earlier
+    job left is let go.
+    """
+    key = (build, shared, *details)
+    if key not in _held:
+        _held.clear()
+        _held[key] = build(shared.value, *details)
+    return _held[key]
+
+
 def share_package() -> None:
     _send_package(SparkSession.active().sparkContext.applicationId)
 
