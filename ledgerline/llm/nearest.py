@@ -25,8 +25,9 @@ CODE_BITS, PART_BITS = 256, 8
 PARTS = CODE_BITS // PART_BITS
 # Vectors that the rotations are learned from, chosen by a hash of their id.
 TRAINING_VECTORS = 10_000
-# Margin of the radius, in standard deviations of the distance between codes at a given angle.
-MARGIN = 1.0
+# Margin of the radius, in standard deviations of the distance between codes at a given angle. About 2 %
+# of the vectors as near as the k-th best lie outside; with a margin of 1.0 it would be 16 %.
+MARGIN = 2.0
 # Queries sent to every task at once, and rows indexed at once.
 QUERY_BLOCK, INDEX_ROWS = 5_000, 16_384
 # The first rows are all compared, to have a radius to start with.

@@ -50,6 +50,20 @@ def test_nearest_vectors_recall_and_scores(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_stays_high_over_many_batches():
+    rng = np.random.default_rng(1)
+    vectors, ids = rng.standard_normal((100_000, 24)) * rng.uniform(0.5, 2, (100_000, 1)), np.arange(100_000)
+    longest = np.linalg.norm(vectors, axis=1).max()
+    rotations = nearest.learn_rotations(nearest.lift(vectors[:10_000], longest))
+    search = nearest.Search(ids[:100], vectors[:100], longest, rotations, 20)
+    for start in range(0, len(ids), 2000):
+        search.add(ids[start:start + 2000], vectors[start:start + 2000])
+    scores = vectors[:100] @ vectors.T
+    scores[ids[:100], ids[:100]] = -np.inf
+    true = np.argpartition(-scores, 20, axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(true.tolist(), search.best_ids.tolist())]) >= 0.96
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\n é" * 9000  # made up: longer than a segment, and full of record marks
     pages = {1: ("http://a/1", "same"), 2: ("http://a/2", "same"), 3: (None, None), 4: ("x\ny", tricky), 5: ("", ""),
