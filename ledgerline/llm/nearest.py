@@ -93,6 +93,16 @@ def _radius(cosine: np.ndarray) -> np.ndarray:
     return np.ceil(CODE_BITS * share + MARGIN * np.sqrt(CODE_BITS * share * (1 - share))).clip(0, CODE_BITS).astype(int)
 
 
+def _first_of_each(ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions at which the first k different ids appear."""
+    size = k
+    while True:
+        first = np.sort(np.unique(ids[:size], return_index=True)[1])[:k]
+        if len(first) == k or size >= len(ids):
+            return first
+        size *= 4
+
+
 class Search:
     """The k nearest rows so far for a block of queries."""
 
@@ -113,8 +123,10 @@ class Search:
             rows = rows[ids[rows] != self.ids[q]]
             scores = np.concatenate([self.best_scores[q], vectors[rows] @ self.vectors[q]])
             found = np.concatenate([self.best_ids[q], ids[rows]])
-            order = np.lexsort((found, -scores))[:self.k]
-            self.best_scores[q], self.best_ids[q] = scores[order], found[order]
+            order = np.lexsort((found, -scores))
+            order = order[_first_of_each(found[order], self.k)]
+            self.best_scores[q], self.best_ids[q] = -np.inf, np.iinfo(np.int64).max
+            self.best_scores[q, :len(order)], self.best_ids[q, :len(order)] = scores[order], found[order]
 
     def result(self) -> pa.RecordBatch:
         kept = np.isfinite(self.best_scores)
@@ -153,13 +165,14 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, id_col: str = "v
     """(query_id, rank, id, score): for each row that meets `is_query`, the k nearest other rows found.
 
     Nearness is the inner product in double precision, ties go to the smaller id, and with fewer than k
-    other rows all are returned. A row is never its own neighbour, nor are rows that share its id.
+    other rows all are returned. A row is never its own neighbour, nor are rows that share its id. Rows
+    that repeat an id count as one neighbour, the nearest of them, and as one query, the smallest vector.
     See `usable_vectors` for rows that take no part. Every row is indexed; queries go to the tasks in
     blocks of a fixed size, and no group of equal vectors meets in one place.
     """
     spark = table.sparkSession
     share_package()
-    queries = usable_vectors(table.where(is_query), id_col, vector_col)
+    queries = usable_vectors(table.where(is_query), id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
     rows = usable_vectors(table, id_col, vector_col)
     longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()[0]
     kind = "query_id bigint, id bigint, score double"
@@ -191,5 +204,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, id_col: str = "v
         one = rows.mapInArrow(search, kind)
         found = one if found is None else found.union(one)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    # Dealt out by query once, for both the grouping and the ranking.
+    found = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

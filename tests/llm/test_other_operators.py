@@ -64,6 +64,19 @@ def test_recall_stays_high_over_many_batches():
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(true.tolist(), search.best_ids.tolist())]) >= 0.96
 
 
+def test_repeated_rows_are_one_query_and_one_neighbour(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 8)))]
+
+    def ranks(rows):
+        table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+        got = nearest.nearest_neighbours(table, F.col("vec_id") < 3, k=20).collect()
+        return sorted((r.query_id, r["rank"], r.vec_id) for r in got)
+
+    once = ranks(rows)
+    assert len(once) == 60 and ranks(rows * 2 + rows[:30] * 30) == once
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\n é" * 9000  # made up: longer than a segment, and full of record marks
     pages = {1: ("http://a/1", "same"), 2: ("http://a/2", "same"), 3: (None, None), 4: ("x\ny", tricky), 5: ("", ""),
