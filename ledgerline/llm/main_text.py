@@ -30,47 +30,83 @@ _RAW_TAGS = {"script", "style", "noscript", "template", "iframe", "svg", "textar
 _CONTAINERS = _ARTICLE_TAGS | _FRAME_TAGS | {"header", "div", "section", "ul", "ol", "table", "figure", "details"}
 _LINE_TAGS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dl", "dt", "dd", "tr", "td", "th", "pre",
                             "blockquote", "hr", "body", "html", "address", "figcaption", "summary", "fieldset", "center"}
-# Words of class, id and role values that name parts of a page's frame.
-_FRAME_WORDS = {
+# Whole class, id and role values that name parts of a page's frame. A value like no-sidebar or
+# comments-open, which only has such a word in it, says nothing about its element.
+_FRAME_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "replies", "reply", "respond", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area",
+    "comments-section", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "main-nav",
+    "main-navigation", "nav-menu", "newsletter-signup", "page-footer", "primary-menu", "related-articles",
+    "related-posts", "share-buttons", "share-links", "side-bar", "site-footer", "site-nav", "site-navigation",
+    "social-links", "social-share", "widget-area",
 }
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:[!?])[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
 # The rows of an alignment that are kept at once; others are computed again on the way back.
 _KEPT_ROWS = 256
 # Larger tables of deleted lines are joined by a shuffle instead of being sent to every task.
 _BROADCAST_LINES = 1_000_000
 
 
-def _frame_names(attributes: str) -> bool:
-    if not attributes.strip():
-        return False
-    names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes)).lower()
-    return bool(_FRAME_WORDS.intersection(_WORD.findall(names)) or _HIDDEN.search(attributes))
+def _named_frame(attributes: str) -> bool:
+    names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes)).lower().replace("_", "-")
+    return not _FRAME_NAMES.isdisjoint(names.split())
+
+
+class _Element:
+    """An open element, or one that lines were found in."""
+
+    def __init__(self, name: str, attributes: str, parent: _Element | None):
+        self.name, self.parent = name, parent
+        marked = bool(attributes.strip())
+        self.hidden, self.named = marked and bool(_HIDDEN.search(attributes)), marked and _named_frame(attributes)
+        self.in_article = parent is not None and (parent.in_article or parent.name == "article")
+        self.holds_article = False
+        self._place: int | None = None
+        if name in _ARTICLE_TAGS and not self.in_article:
+            element = self
+            while element and not element.holds_article:
+                element.named, element.holds_article = False, True
+                element = element.parent
+
+    def place(self) -> int:
+        """Where its lines stand; to be asked when the whole page is read."""
+        chain, element = [], self
+        while element and element._place is None:
+            chain.append(element)
+            element = element.parent
+        place = element._place if element else UNMARKED
+        for e in reversed(chain):
+            if e.hidden or e.named or e.name in _FRAME_TAGS or (e.name == "header" and place != ARTICLE):
+                place = FRAME
+            elif e.name in _ARTICLE_TAGS and place != FRAME:
+                place = ARTICLE
+            e._place = place
+        return place
 
 
 def page_lines(html: str | None) -> list[tuple[str, int]]:
     """(text, place) of every block with text, in page order.
 
     Character references are decoded and white space is one space. Unclosed elements end with what
-    holds them, and a page that breaks off ends there.
+    holds them, and a page that breaks off ends there. Names never make frame of an article or main
+    element or of what holds one; only articles inside another article, like comments, can be frame by name.
     """
-    out: list[tuple[str, int]] = []
+    out: list[tuple[str, _Element]] = []
     held: list[str] = []
-    open_: list[tuple[str, int]] = [("", UNMARKED)]
+    open_ = [_Element("", "", None)]
     html, at = html or "", 0
 
     def end_line() -> None:
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            out.append((text, open_[-1][1]))
+            out.append((text, open_[-1]))
 
     while at < len(html):
         tag = _PIECES.search(html, at)
@@ -94,23 +130,18 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
         if name not in _CONTAINERS and name not in ("p", "li"):
             continue
         if tag[1]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), 0)
             if depth:
                 del open_[depth:]
             continue
-        place = open_[-1][1]
-        if name in _FRAME_TAGS or (name == "header" and place != ARTICLE) or _frame_names(tag[3]):
-            place = FRAME
-        elif name in _ARTICLE_TAGS and place != FRAME:
-            place = ARTICLE
-        if name in ("p", "li"):  # these often stay open; only one of them can be
-            if open_[-1][0] == name:
-                open_.pop()
-            if place == open_[-1][1]:
-                continue
-        open_.append((name, place))
+        # These often stay open; only one of them can be, and no paragraph holds an article.
+        if open_[-1].name in ("p", "li") and (name == open_[-1].name or name in _ARTICLE_TAGS and open_[-1].name == "p"):
+            open_.pop()
+        element = _Element(name, tag[3], open_[-1])
+        if name not in ("p", "li") or element.hidden or element.named:
+            open_.append(element)
     end_line()
-    return out
+    return [(text, element.place()) for text, element in out]
 
 
 def line_hashes(lines: list[tuple[str, int]]) -> np.ndarray:

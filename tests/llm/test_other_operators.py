@@ -110,6 +110,19 @@ def test_main_text_keeps_the_article_and_drops_shared_frame_lines(spark):
                    6: "We are open & free"}
 
 
+def test_only_whole_names_mark_a_frame_and_never_around_an_article():
+    def content(html):
+        return [text for text, at in main_text.page_lines(html) if at != main_text.FRAME]
+
+    for name in ("has-sidebar", "no-sidebar", "comments-open", "sidebar"):
+        assert content(f"<article class='{name}'><p>a</article>") == ["a"]
+        assert content(f"<div id='{name}'><section><main><p>a</p></main></section></div>") == ["a"]
+    assert content("<div class='no-sidebar'>a</div><div class='wide sidebar'>b</div><div id=site_footer>c</div>") == ["a"]
+    assert content("<article>a<div class='comments'><article>b</article></div></article>") == ["a"]
+    assert content("<p class='ad'>b<article>a</article>") == content("<nav><article>b</article></nav>a") == ["a"]
+    assert content("<div>" * 5000 + "a") == ["a"]
+
+
 def test_alignment_is_a_longest_common_subsequence(monkeypatch):
     monkeypatch.setattr(main_text, "_KEPT_ROWS", 4)
     rng = random.Random(0)
