@@ -2,14 +2,16 @@
 
 Pages of a site share their frame and differ in their content. Each page is paired with the page of
 the same host whose URL path is nearest, their lines are aligned by longest common subsequence, and
-shared lines are deleted. Copies of an article share its lines too, so lines inside an article or main
-element are never deleted for being shared; and what the markup names as navigation, adverts, forms
+shared lines are deleted. Copies of an article share its lines too, so a page is compared with the nearest
+one that is no copy of it, and lines inside an article or main element are never deleted for being shared;
+and what the markup names as navigation, adverts, forms
 or comments goes even where the other page has something else there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.ids import assign_ids
 from ledgerline.llm.workers import arrow_udf
+from ledgerline.session import stored
 
 # Where a line stands: inside the article, in the page's frame, or in neither as far as markup tells.
 ARTICLE, FRAME, UNMARKED = range(3)
@@ -49,6 +52,8 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none", re.I)
 # The rows of an alignment that are kept at once; others are computed again on the way back.
 _KEPT_ROWS = 256
+# Pages are copies when they share at least this part of the longer one's text outside its frame.
+COPY_SHARE = 0.9
 # Larger tables of deleted lines are joined by a shuffle instead of being sent to every task.
 _BROADCAST_LINES = 1_000_000
 
@@ -187,18 +192,57 @@ def _shared_start(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def are_copies(a: dict, b: dict) -> bool:
+    """Nearly all text of either page is in the other too. Pages have lines and their sizes, 0 in the frame."""
+    left, common = Counter(b["lines"]), 0
+    for line, size in zip(a["lines"], a["sizes"]):
+        if left[line] > 0:
+            left[line] -= 1
+            common += size
+    return common >= COPY_SHARE * max(sum(a["sizes"]), sum(b["sizes"]))
+
+
+def _next_other(placed: DataFrame, step: int) -> DataFrame:
+    """(place, other): for pages with unmarked lines, the next place in one direction that holds no copy.
+
+    `other` may be a place on another host or none at all. A page that meets a copy goes on from where
+    that copy has got to, so a row of n copies takes about log2(n) rounds.
+    """
+    page = F.struct("host", "lines", "sizes")
+    ours = placed.select("place", page.alias("page"))
+    theirs = placed.select(F.col("place").alias("other"), page.alias("met"))
+
+    @arrow_udf("boolean")
+    def copies(pages: pa.Array, met: pa.Array) -> pa.Array:
+        return pa.array([are_copies(a, b) for a, b in zip(pages.to_pylist(), met.to_pylist())], pa.bool_())
+
+    reached = placed.where(F.size("unmarked") > 0).select("place", (F.col("place") + step).alias("other"))
+    moving = reached
+    while True:
+        met = moving.join(ours, "place").join(theirs, "other").where("page.host = met.host")
+        met = stored(met.select("place", "other", copies("page", "met").alias("copy")).where("copy"), "copies")
+        if met.isEmpty():
+            return reached
+        beyond = reached.select(F.col("place").alias("other"), F.col("other").alias("beyond"))
+        moving = stored(met.join(beyond, "other", "left").select(
+            "place", F.coalesce("beyond", F.col("other") + step).alias("other")), "moving")
+        reached = stored(reached.join(moving, "place", "left_anti").union(moving), "reached")
+
+
 def shared_with_nearest(pages: DataFrame) -> DataFrame:
-    """(id, shared): the unmarked line numbers of each page that its nearest page on the host has too.
+    """(id, shared): the unmarked line numbers of each page that the nearest other page on its host has too.
 
-    `pages` has id, host, path, lines and unmarked. All pages are put in the order of host and path and
-    numbered, so that each meets its two neighbours by number and a host of any size is no single group.
-    The nearest page is the neighbour whose path has the longer common start, the earlier one on ties.
+    `pages` has id, host, path, lines, sizes and unmarked. All pages are put in the order of host and path
+    and numbered, so that each meets its neighbours by number and a host of any size is no single group.
+    Copies of a page are passed over. The nearest page is the neighbour whose path has the longer common
+    start, the earlier one on ties. Without any page but copies, no line is shared.
     """
     placed = assign_ids(pages, ["host", "path", "id"], 0, "place")
     about = F.struct("host", "path", "lines")
     one = placed.where(F.size("unmarked") > 0)
-    before = placed.select((F.col("place") + 1).alias("place"), about.alias("before"))
-    later = placed.select((F.col("place") - 1).alias("place"), about.alias("later"))
+    before, later = (_next_other(placed, step).join(
+        placed.select(F.col("place").alias("other"), about.alias(name)), "other").select("place", name)
+        for step, name in ((-1, "before"), (1, "later")))
 
     @arrow_udf("array<int>")
     def shared(page: pa.Array, before: pa.Array, later: pa.Array) -> pa.Array:
@@ -220,16 +264,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """(id, url, text): the text blocks of every page that belong to its content, joined by an empty line.
 
     A null or empty page, or one without content, gives an empty text. A page whose URL is null or has
-    no host, or that is alone on its host, loses no line for being shared. Ids are expected to be unique.
+    no host, or that is alone on its host but for copies, loses no line for being shared. Ids are expected to be unique.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
 
-    @arrow_udf("struct<lines: array<bigint>, unmarked: array<int>>")
+    @arrow_udf("struct<lines: array<bigint>, sizes: array<int>, unmarked: array<int>>")
     def outline(column: pa.Array) -> pa.Array:
         found = [page_lines(h.as_py()) for h in column]
-        return pa.array([{"lines": line_hashes(x), "unmarked": [i for i, (_, at) in enumerate(x) if at == UNMARKED]}
-                         for x in found],
-                        pa.struct([("lines", pa.list_(pa.int64())), ("unmarked", pa.list_(pa.int32()))]))
+        return pa.array([{"lines": line_hashes(x), "sizes": [len(text) * (at != FRAME) for text, at in x],
+                          "unmarked": [i for i, (_, at) in enumerate(x) if at == UNMARKED]} for x in found],
+                        pa.struct([("lines", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+                                   ("unmarked", pa.list_(pa.int32()))]))
 
     @arrow_udf("string")
     def content(column: pa.Array, shared: pa.Array) -> pa.Array:

@@ -110,6 +110,21 @@ def test_main_text_keeps_the_article_and_drops_shared_frame_lines(spark):
                    6: "We are open & free"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up sites without telling markup; the copies differ in a date.
+    story = "A long story that several addresses of the site show in the same words. " * 3
+
+    def page(body, day):
+        return f"<div>We are open</div><div>{body}</div><div>Day {day}</div>"
+
+    pages = [(i, f"http://h/a/{i}", page(story, i % 3)) for i in range(10, 21)]
+    pages += [(21, "http://h/b", page("Something else", 9)), (30, "http://k/1", page(story, 1)), (31, "http://k/2", page(story, 1))]
+    got = {r.page_id: r.text.split("\n\n") for r in main_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: [story.strip(), f"Day {i % 3}"] for i in range(10, 21)} | {21: ["Something else", "Day 9"]} | {
+        i: ["We are open", story.strip(), "Day 1"] for i in (30, 31)}
+
+
 def test_only_whole_names_mark_a_frame_and_never_around_an_article():
     def content(html):
         return [text for text, at in main_text.page_lines(html) if at != main_text.FRAME]
