@@ -39,8 +39,10 @@ BROADCAST_IDS = 1_000_000
 _FUNCTIONS = BANDS * BAND_VALUES // 2
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, _FUNCTIONS, np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = np.random.default_rng(8).integers(0, 1 << 32, _FUNCTIONS, np.uint32)
-# Minima and maxima are dealt out so that no band holds both of one function.
+# Minima and maxima are dealt out so that no band holds both of one function: on short texts these agree
+# together less often than values of different functions.
 _ORDER = np.arange(2 * _FUNCTIONS).reshape(BAND_VALUES, BANDS).T
+_ORDER = np.hstack([_ORDER[:, :BAND_VALUES // 2], np.roll(_ORDER[:, BAND_VALUES // 2:], 1, axis=0)])
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SHINGLES_AT_ONCE = 4096
 # A sketch keeps four bits of each signature value, 16 values in each 64-bit number.
