@@ -8,8 +8,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from ledgerline.llm.pretokens import piece_starts
 from ledgerline.llm.workers import arrow_udf, held
@@ -142,12 +141,51 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     return decode
 
 
-def ids_sha256(ids: Column) -> Column:
-    """Hex SHA-256 of an id array as little-endian unsigned 32-bit integers."""
+def _round_trips(texts: pa.Array, both: tuple[_Pieces, list[bytes]]):
+    """(packed ids, the bytes they decode to) of every text, a few texts at a time."""
+    pieces, tokens = both
+    for start in range(0, len(texts), _ROWS_AT_ONCE):
+        for packed in encode_texts([t or "" for t in texts.slice(start, _ROWS_AT_ONCE).to_pylist()], pieces):
+            yield packed, b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<i4").tolist()))
 
-    @arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else hashlib.sha256(
-            x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for x in ids], pa.string())
 
-    return digest(ids)
+def _both_ways(ranks: dict[bytes, int]) -> tuple[_Pieces, list[bytes]]:
+    return _Pieces(ranks), _tokens(ranks)
+
+
+def digester(spark: SparkSession, ranks: dict[bytes, int]):
+    """A function of a text column that gives `struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>`.
+
+    The digests are those of the ids as little-endian unsigned 32-bit integers and of the bytes that the
+    ids decode to. Ids are not kept, so that a task needs memory for a few texts only.
+    """
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digest(texts: pa.Array) -> pa.Array:
+        rows = [(len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                for packed, decoded in _round_trips(texts, held(shared, _both_ways))]
+        n, ids, decoded = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.string()),
+                                           pa.array(decoded, pa.string())],
+                                          names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest
+
+
+def checked_encoder(spark: SparkSession, ranks: dict[bytes, int]):
+    """A function of a text column that gives `struct<ids: array<int>, exact: boolean>`.
+
+    `exact` says that the ids decode to the text's own bytes. A null text counts as an empty one.
+    """
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, exact = [], []
+        for text, (packed, decoded) in zip(texts, _round_trips(texts, held(shared, _both_ways))):
+            ids.append(packed)
+            exact.append(decoded == (text.as_py() or "").encode())
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], names=["ids", "exact"])
+
+    return encode

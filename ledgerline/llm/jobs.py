@@ -7,16 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontaminate, language, licenses, main_text, near_duplicates, nearest, toxicity, warc
+from ledgerline.llm import (
+    bpe, decontaminate, language, licenses, main_text, near_duplicates, nearest, ngram_join, resampling, token_alignment,
+    toxicity, warc,
+)
 from ledgerline.session import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Two tokenizers whose tokens are aligned with each other.
+ALIGNED_RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def _tokenizers(folder: str | None) -> str:
+    return folder or os.environ["TOKENIZER_DIR"]
+
+
 def _id_share(parts: int, id_col: str = "doc_id"):
     """Which of `parts` equal shares a document falls in, by the CRC-32 of its id as text."""
     return F.crc32(F.col(id_col).cast("string")) % parts
@@ -47,12 +57,9 @@ def encoded_documents(spark: SparkSession, path: str, tokenizer_dir: str | None
 
     The rank file is in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
     """
-    ranks = bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
-    encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
-    ids = F.col("tokens.ids")
-    return _table(spark, path, "documents").select("doc_id", encode("text").alias("tokens")).select(
-        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"), bpe.ids_sha256(ids).alias("ids_sha256"),
-        F.sha2(decode(ids), 256).alias("decoded_sha256"))
+    ranks = bpe.load_ranks(f"{_tokenizers(tokenizer_dir)}/{RANK_FILE}")
+    digest = bpe.digester(spark, ranks)
+    return _table(spark, path, "documents").select("doc_id", digest("text").alias("tokens")).select("doc_id", "tokens.*")
 
 
 def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +101,25 @@ def page_texts(spark: SparkSession, path: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, path, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Classes of documents joined by links between word triples that are at least 90 percent alike."""
+    return ngram_join.join_similar(_table(spark, path, "documents"), shingle_words=3, min_percent=90)
+
+
+def aligned_documents(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its id pairs are.
+
+    The vocabularies are in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = _tokenizers(tokenizer_dir)
+    with open(f"{folder}/{ALIGNED_PIECE_FILE}", "rb") as model:
+        pieces = model.read()
+    return token_alignment.alignment_report(_table(spark, path, "documents"),
+                                            bpe.load_ranks(f"{folder}/{ALIGNED_RANK_FILE}"), pieces)
+
+
+def resampled_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts; all others without a rank."""
+    return resampling.resample(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
