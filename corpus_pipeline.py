@@ -46,11 +46,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its exact text."""
     ranks = bpe.load_ranks(f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
-    encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
-    tokens = docs.select("doc_id", "text", encode("text").alias("tokens"))
-    exact = decode(F.col("tokens.ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", F.col("tokens.ids").alias("token_ids"),
-                         F.size("tokens.ids").cast("bigint").alias("n_tokens"), exact.alias("exact"))
+    encode = bpe.checked_encoder(spark, ranks)
+    return docs.select("doc_id", encode("text").alias("tokens")).select(
+        "doc_id", F.col("tokens.ids").alias("token_ids"), F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.col("tokens.exact").alias("exact"))
 
 
 STAGES = [
