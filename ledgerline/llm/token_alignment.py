@@ -32,8 +32,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MATCHED_CHARS = 100_000
 _ROWS_AT_ONCE = 500
 _ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
-# Distinct pairs that a task gathers before it sums them up.
-_PAIRS_AT_ONCE = 4_000_000
 
 
 class Tokenizers:
@@ -76,61 +74,31 @@ class Tokenizers:
                 np.diff(list(map(after_b.__getitem__, ends)), prepend=0))
 
 
-def _list_array(rows: list) -> pa.ListArray:
-    ends = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-    flat = np.concatenate([np.asarray(r, np.int32) for r in rows]) if rows else np.empty(0, np.int32)
-    return pa.ListArray.from_arrays(ends, pa.array(flat))
+def _flat(rows: list) -> np.ndarray:
+    return np.concatenate([np.asarray(r, np.int64) for r in rows]) if rows else np.empty(0, np.int64)
 
 
-def align_tokens(documents: DataFrame, ranks: dict[bytes, int], piece_model: bytes, text_col: str = "text",
-                 into: str = "aligned") -> DataFrame:
-    """Documents with a column `into`: struct<a_ids, b_ids, a_sizes, b_sizes>, all array<int>.
-
-    The ids are those of the byte-level (a) and of the piece tokenizer (b); the sizes say how many
-    tokens of each the groups hold, in text order. A null or empty text has no tokens, nor has one
-    whose token bytes differ from a space and the text, as when it holds the piece model's own sign for
-    a space. Rows that repeat are each aligned. A column already named `into` is replaced.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast((ranks, piece_model))
-
-    @arrow_udf(_ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
-        both = held(shared, _tokenizers)
-        parts = []
-        for start in range(0, len(texts), _ROWS_AT_ONCE):
-            rows = [both.align(t) for t in texts.slice(start, _ROWS_AT_ONCE).to_pylist()]
-            parts.append(pa.StructArray.from_arrays([_list_array(list(column)) for column in zip(*rows)],
-                                                    names=["a_ids", "b_ids", "a_sizes", "b_sizes"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-            [(name, pa.list_(pa.int32())) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]))
-
-    return documents.withColumn(into, aligned(F.col(text_col)))
-
-
-def _tokenizers(shared: tuple[dict[bytes, int], bytes]) -> Tokenizers:
-    return Tokenizers(*shared)
-
-
-def _values(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def _counts(lists: pa.ListArray) -> np.ndarray:
-    return np.diff(lists.offsets.to_numpy().astype(np.int64))
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), pa.array(values))
 
 
 class Groups:
-    """The groups of many documents laid end to end."""
+    """The tokens and groups of a few documents laid end to end."""
 
-    def __init__(self, aligned: pa.StructArray):
-        lists = {name: aligned.field(name) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")}
-        self.a, self.b, self.a_sizes, self.b_sizes = (_values(x) for x in lists.values())
-        self.n_a, self.n_b, self.n_groups = (_counts(lists[name]) for name in ("a_ids", "b_ids", "a_sizes"))
+    def __init__(self, texts: list[str | None], both: Tokenizers):
+        rows = list(zip(*map(both.align, texts)))
+        self.a, self.b, self.a_sizes, self.b_sizes = (_flat(list(x)) for x in rows)
+        self.n_a, self.n_b, self.n_groups = (np.array(list(map(len, x))) for x in rows[:3])
         self.a_ends, self.b_ends = np.cumsum(self.a_sizes), np.cumsum(self.b_sizes)
 
-    def links(self) -> np.ndarray:
+    def struct(self) -> pa.StructArray:
+        columns = ((self.n_a, self.a), (self.n_b, self.b), (self.n_groups, self.a_sizes), (self.n_groups, self.b_sizes))
+        return pa.StructArray.from_arrays([_lists(n, x.astype(np.int32)) for n, x in columns],
+                                          names=["a_ids", "b_ids", "a_sizes", "b_sizes"])
+
+    def links(self) -> pa.ListArray:
         """One number for the id pair of each group's last tokens."""
-        return self.a[self.a_ends - 1] << 32 | self.b[self.b_ends - 1]
+        return _lists(self.n_groups, self.a[self.a_ends - 1] << 32 | self.b[self.b_ends - 1])
 
     def texts(self) -> Iterator[bytes]:
         """Each document's groups as `a1,a2|b1;a3|b2,b3`."""
@@ -143,10 +111,9 @@ class Groups:
         order = np.empty(len(self.a) + len(self.b), np.int64)
         order[np.arange(len(self.a)) + np.repeat(self.b_ends - self.b_sizes, self.a_sizes)] = self.a * 4 + a_marks
         order[np.arange(len(self.b)) + np.repeat(self.a_ends, self.b_sizes)] = self.b * 4 + b_marks
-        written = _Written()
         ends = np.cumsum(self.n_a + self.n_b)
         for start, end in zip(ends - self.n_a - self.n_b, ends):
-            yield b"".join(map(written.__getitem__, order[start:end].tolist()))
+            yield b"".join(map(_WRITTEN.__getitem__, order[start:end].tolist()))
 
 
 class _Written(dict):
@@ -157,81 +124,120 @@ class _Written(dict):
         return text
 
 
-def count_links(aligned: DataFrame, column: str = "aligned") -> DataFrame:
-    """(a_id, b_id, links): how often each id pair ends together over all documents.
+_WRITTEN = _Written()
 
-    Every task sums its own links first, so that frequent pairs give one row per task.
+
+def _tokenizers(shared: tuple[dict[bytes, int], bytes]) -> Tokenizers:
+    return Tokenizers(*shared)
+
+
+def align_tokens(documents: DataFrame, ranks: dict[bytes, int], piece_model: bytes, text_col: str = "text",
+                 into: str = "aligned") -> DataFrame:
+    """Documents with a column `into`: struct<a_ids, b_ids, a_sizes, b_sizes>, all array<int>.
+
+    The ids are those of the byte-level (a) and of the piece tokenizer (b); the sizes say how many
+    tokens of each the groups hold, in text order. A null or empty text has no tokens, nor has one
+    whose token bytes differ from a space and the text, as when it holds the piece model's own sign for
+    a space. Rows that repeat are each aligned. A column already named `into` is replaced.
     """
     share_package()
+    shared = documents.sparkSession.sparkContext.broadcast((ranks, piece_model))
+    kept = [c for c in documents.columns if c != into]
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        waiting: list[np.ndarray] = []
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = held(shared, _tokenizers)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                found = Groups(part.column(text_col).to_pylist(), both).struct()
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), found], names=[*kept, into])
+
+    fields = documents.select(*kept).withColumn(into, F.lit(None).cast(_ALIGNED)).schema
+    return documents.mapInArrow(aligned, fields)
 
-        def summed():
-            every, at = np.unique(np.concatenate([pairs, *waiting]), return_inverse=True)
-            weights = np.concatenate([counts, np.ones(sum(map(len, waiting)), np.int64)])
-            return every, np.bincount(at, weights, len(every)).astype(np.int64)
 
+def _outlined(documents: DataFrame, ranks: dict[bytes, int], piece_model: bytes) -> DataFrame:
+    """Numbers, digest and links of the documents (id, text), whose token ids aren't kept."""
+    share_package()
+    shared = documents.sparkSession.sparkContext.broadcast((ranks, piece_model))
+    names = ["id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = held(shared, _tokenizers)
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                waiting.append(Groups(batch.column(0).slice(start, _ROWS_AT_ONCE)).links())
-                if sum(map(len, waiting)) > _PAIRS_AT_ONCE:
-                    pairs, counts = summed()
-                    waiting.clear()
-        pairs, counts = summed()
-        yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)],
-                                         names=["a_id", "b_id", "links"])
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                found = Groups(part.column("text").to_pylist(), both)
+                digests = [hashlib.sha256(t).hexdigest() if t else "" for t in found.texts()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), *map(pa.array, (found.n_a, found.n_b, found.n_groups)),
+                     pa.array(digests, pa.string()), found.links()], names=names)
 
-    parts = aligned.select(column).mapInArrow(counted, "a_id bigint, b_id bigint, links bigint")
-    return parts.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+    kind = documents.schema["id"].dataType.simpleString()
+    return documents.mapInArrow(outlined, f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
+                                          "links array<bigint>")
 
 
-def _pair_table(rows: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted pairs, their counts, and whether a pair's count is the highest of its second id."""
-    a, b, counts = rows
-    highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, b, counts)
-    pairs = a << 32 | b
-    order = np.argsort(pairs)
-    return pairs[order], counts[order], (counts == highest[b])[order]
+def _parts(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(numbers of links, links) of a few documents at a time."""
+    for start in range(0, len(lists), _ROWS_AT_ONCE):
+        part = lists.slice(start, _ROWS_AT_ONCE)
+        yield np.diff(part.offsets.to_numpy()), part.flatten().to_numpy(zero_copy_only=False)
 
 
-def summarise_alignment(aligned: DataFrame, links: DataFrame, id_col: str = "doc_id",
-                        column: str = "aligned") -> DataFrame:
-    """Per document: its numbers of tokens, groups and links, how its links rank, and a digest of its groups.
+def count_links(outlines: DataFrame) -> DataFrame:
+    """(link, n): how often each id pair ends together over all documents.
 
-    `links` comes from `count_links`. n_best counts links whose pair is as frequent as any pair with the
-    same b id, count_sum adds up the pairs' counts. Without tokens all numbers are 0 and the digest is ''.
+    Every task sums its own links first, so that frequent pairs give one row per task.
     """
-    # At most as many rows as the summed lengths of both vocabularies' tokens, see above.
-    rows = links.toArrow()
-    shared = aligned.sparkSession.sparkContext.broadcast(
-        tuple(rows[name].to_numpy() for name in ("a_id", "b_id", "links")))
-    kinds = {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "n_links": "bigint", "n_best": "bigint",
-             "count_sum": "bigint", "groups_sha256": "string"}
-
-    @arrow_udf(f"struct<{', '.join(f'{name}: {kind}' for name, kind in kinds.items())}>")
-    def summary(column: pa.Array) -> pa.Array:
-        pairs, counts, best = held(shared, _pair_table)
-        parts = []
-        for start in range(0, len(column), _ROWS_AT_ONCE):
-            groups = Groups(column.slice(start, _ROWS_AT_ONCE))
-            at = np.searchsorted(pairs, groups.links())
-            cuts = np.concatenate(([0], np.cumsum(groups.n_groups)))
-            sums = [np.diff(np.concatenate(([0], np.cumsum(x[at])))[cuts]) for x in (best.astype(np.int64), counts)]
-            digests = [hashlib.sha256(t).hexdigest() if t else "" for t in groups.texts()]
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(x) for x in (groups.n_a, groups.n_b, groups.n_groups, groups.n_groups, *sums)]
-                + [pa.array(digests, pa.string())], names=list(kinds)))
-        return pa.concat_arrays(parts)
 
-    return aligned.select(id_col, summary(F.col(column)).alias("_s")).select(id_col, "_s.*")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            for _, links in _parts(batch.column(0)):
+                new, times = np.unique(links, return_counts=True)
+                every, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
+                pairs, counts = every, np.bincount(at, np.concatenate([counts, times]), len(every)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["link", "n"])
+
+    parts = outlines.select("links").mapInArrow(counted, "link bigint, n bigint")
+    return parts.groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def _pair_table(rows: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs, their counts, and whether a pair's count is the highest of its b id."""
+    order = np.argsort(rows[0])
+    pairs, counts = rows[0][order], rows[1][order]
+    b = pairs & 0xFFFFFFFF
+    highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
+    np.maximum.at(highest, b, counts)
+    return pairs, counts, (counts == highest[b]).astype(np.int64)
 
 
 def alignment_report(documents: DataFrame, ranks: dict[bytes, int], piece_model: bytes, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """Align every document once, count id pairs over all of them, and summarise each document."""
-    texts = documents.select(F.col(id_col), F.col(text_col).alias("text"))
-    aligned = stored(align_tokens(texts, ranks, piece_model).select(id_col, "aligned"), "aligned")
-    return summarise_alignment(aligned, count_links(aligned), id_col)
+    """(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) for every document.
+
+    A pair's count is how often its two ids are linked over all documents. n_best is the number of links
+    whose pair is as frequent as any with the same b id, count_sum the sum of the links' counts. The
+    digest is that of the groups as text. Documents without tokens, see `align_tokens`, have zeros and ''.
+    """
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    outlines = stored(_outlined(texts, ranks, piece_model), "aligned")
+    # At most as many rows as the summed lengths of both vocabularies' tokens, see above.
+    rows = count_links(outlines).toArrow()
+    shared = outlines.sparkSession.sparkContext.broadcast((rows["link"].to_numpy(), rows["n"].to_numpy()))
+
+    @arrow_udf("struct<n_best: bigint, count_sum: bigint>")
+    def ranked(column: pa.Array) -> pa.Array:
+        pairs, counts, best = held(shared, _pair_table)
+        sums = [np.empty((2, 0), np.int64)]
+        for sizes, links in _parts(column):
+            at = np.searchsorted(pairs, links)
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            sums.append(np.array([np.diff(np.concatenate(([0], np.cumsum(x[at])))[ends]) for x in (best, counts)]))
+        return pa.StructArray.from_arrays(list(map(pa.array, np.hstack(sums))), names=["n_best", "count_sum"])
+
+    return outlines.withColumn("r", ranked("links")).select(
+        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "r.n_best",
+        "r.count_sum", "groups_sha256")

@@ -127,6 +127,18 @@ def test_alignment_equals_a_walk_along_both_token_lists(spark):
             sum(counts[x] for x in links), hashlib.sha256(text.encode()).hexdigest() if text else "")
 
 
+def test_groups_cover_both_token_lists(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = bpe.load_ranks(f"{folder}/{jobs.ALIGNED_RANK_FILE}")
+    with open(f"{folder}/{jobs.ALIGNED_PIECE_FILE}", "rb") as model:
+        rows = token_alignment.align_tokens(spark.createDataFrame([(1, "Some text.", "x"), (2, None, None)], TEXTS),
+                                            ranks, model.read(), into="rank")
+    assert rows.columns == ["doc_id", "text", "rank"]
+    full, none = (r["rank"] for r in rows.orderBy("doc_id").collect())
+    assert sum(full.a_sizes) == len(full.a_ids) > 0 and sum(full.b_sizes) == len(full.b_ids) > 0
+    assert none == ([], [], [], [])
+
+
 def test_very_long_white_space_is_aligned(spark):
     folder = os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/{jobs.ALIGNED_PIECE_FILE}", "rb") as model:
