@@ -37,8 +37,12 @@ BITMAP_NUMBERS = 16  # of 64 bits each
 BAND_WIDTH = 1.25
 # Ranges with fewer shingles agree by chance; enough further ranges make up for leaving them out.
 _LIGHT_RANGE = 3
-# Shingles on either side of a block of a large tile.
-BLOCK_SHINGLES = 300_000
+# Largest tile whose pairs are compared within a join.
+SMALL_TILE = 50
+# Members on either side of a block of a larger tile.
+BLOCK_MEMBERS = 2000
+# Members of other components that one is compared with in full before all of them are.
+NEAREST = 4
 # Ids of this number are sent to every task at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -126,60 +130,64 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.where(linked("found_a", "found_b")).select("a", "b")
 
 
-def links_between_components(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], asking: np.ndarray,
-                             percent: int) -> list[tuple[int, int]]:
-    """Links that join the components of the `asking` sets to others, one for each two components at most.
+def likely_links(ids: np.ndarray, components: np.ndarray, n: np.ndarray, bits: np.ndarray, asking: np.ndarray,
+                 percent: int, most: int | None) -> list[tuple[int, int]]:
+    """Pairs of an `asking` set and a set of another component that the bitmaps let pass.
 
-    Every pair of an asking set and a set of another component is decided, by its bitmaps or in full,
-    unless a link found before has joined the two.
+    With `most`, only that many of the sets with the fewest different bits for each asking one.
     """
-    components = components.copy()
-    bits = np.array([bitmap(s) for s in sets]).reshape(len(sets), -1)
-    n = np.array([len(s) for s in sets])
-    links = []
+    pairs = []
     for i in np.flatnonzero(asking).tolist():
         others = np.flatnonzero(components != components[i])
         differ = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
-        most = np.minimum(np.minimum(n[others], n[i]), (n[others] + n[i] - differ) // 2)
-        may = _linked(most, n[others], n[i], percent)
-        for j in others[may][np.argsort(differ[may], kind="stable")].tolist():
-            if components[j] != components[i] and _linked(_common(sets[i], sets[j]), n[i], n[j], percent):
-                links.append((int(ids[i]), int(ids[j])))
-                components[components == components[j]] = components[i]
-    return links
+        common = np.minimum(np.minimum(n[others], n[i]), (n[others] + n[i] - differ) // 2)
+        may = _linked(common, n[others], n[i], percent)
+        found = others[may][np.argsort(differ[may], kind="stable")[:most]]
+        pairs += [(min(ids[i], j), max(ids[i], j)) for j in ids[found].tolist()]
+    return pairs
 
 
-def _remaining_links(entries: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members of a tile that are still in different components.
+def _split_tiles(entries: DataFrame, labels: DataFrame, about: DataFrame) -> DataFrame:
+    """Members of tiles that hold more than one component, with the tile's size and largest component."""
+    members = entries.select("key", "id").join(labels, "id")
+    tiles = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"),
+        F.sum("n").alias("members"), F.max("n").alias("in_main")).where("components > 1")
+    return members.join(tiles.drop("components"), "key").join(about, "id")
 
-    Members outside the tile's largest component ask all others. Both sides are dealt out in blocks of a
-    bounded number of shingles, and each two blocks meet in a group of their own.
+
+def _pairs_of_small_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in tiles of few members, if their bitmaps let them pass."""
+    small = members.where(F.col("members") <= SMALL_TILE).select("key", "id", "component", "x")
+    other = small.select("key", F.col("id").alias("b"), F.col("component").alias("c"), F.col("x").alias("y"))
+    return small.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("c"))
+                                          & _may_link("x", "y", percent)).select(F.col("id").alias("a"), "b").distinct()
+
+
+def _pairs_of_large_tiles(members: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """The same for larger tiles, where members outside the largest component ask all others.
+
+    Both sides are dealt out in blocks of bounded size, and each two blocks meet in a group of their own.
     """
     share_package()
-    members = entries.join(labels, "id")
-    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("n"))
-    tiles = parts.groupBy("key").agg(
-        F.max_by("component", F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("components"),
-        F.sum("n").alias("n"), F.max_by("n", F.struct("members", "component")).alias("main_n"),
-    ).where(F.col("components") > 1).select(
-        "key", "main", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks"),
-        F.ceil((F.col("n") - F.col("main_n")) / BLOCK_SHINGLES).alias("asking_blocks"))
-    rows = members.join(tiles, "key").join(sets, "id")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    own_asking = F.pmod(F.xxhash64("id"), F.col("asking_blocks"))
-    asked = rows.withColumn("x", F.explode(F.sequence(F.lit(0), F.col("asking_blocks") - 1))).withColumn("y", own)
-    asking = rows.where("component != main").withColumn("x", own_asking).withColumn(
-        "y", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["key", F.col("x").cast("bigint"), F.col("y").cast("bigint"), "id", "component", "found"]
+    rows = members.where(F.col("members") > SMALL_TILE).withColumn(
+        "blocks", F.ceil(F.col("members") / BLOCK_MEMBERS)).withColumn(
+        "asking_blocks", F.ceil((F.col("members") - F.col("in_main")) / BLOCK_MEMBERS))
+    asked = rows.withColumn("p", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("asking_blocks") - 1))).withColumn(
+        "q", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    asking = rows.where("component != main").withColumn("p", F.pmod(F.xxhash64("id"), F.col("asking_blocks"))).withColumn(
+        "q", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    columns = ["key", "p", "q", "id", "component", "x.n", "x.bits"]
     both = asked.select(*columns, F.lit(False).alias("asks")).union(asking.select(*columns, F.lit(True).alias("asks")))
 
-    def links(group: pa.Table) -> pa.Table:
-        found = links_between_components(group["id"].to_numpy(), group["component"].to_numpy(),
-                                         _arrays(group["found"]), group["asks"].to_numpy(), percent)
+    def pairs(group: pa.Table) -> pa.Table:
+        bits = np.array(_arrays(group["bits"])).reshape(len(group), -1)
+        ids, components, n, asks = (group[c].to_numpy() for c in ("id", "component", "n", "asks"))
+        found = likely_links(ids, components, n, bits, asks, percent, most)
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return both.groupBy("key", "x", "y").applyInArrow(links, "a bigint, b bigint").distinct()
+    return both.groupBy("key", "p", "q").applyInArrow(pairs, "a bigint, b bigint").distinct()
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -246,9 +254,15 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         about.select(F.col("id").alias("b"), F.col("x").alias("y")), "b").where(_may_link("x", "y", min_percent))
     links = stored(_confirmed(pairs.select("a", "b"), sets, min_percent), "links")
     labels = _merged(about.select("id", F.col("id").alias("component")), links)
-    more = stored(_remaining_links(entries.select("key", "id", "n"), labels, sets, min_percent), "links")
-    if not more.isEmpty():
-        labels = _merged(labels, more)
+    # The likeliest links settle most of a large group of copies, so that few pairs are left for the last step.
+    for most in (NEAREST, None):
+        split = stored(_split_tiles(entries, labels, about), "tiles")
+        pairs = _pairs_of_large_tiles(split, min_percent, most)
+        if most is None:
+            pairs = pairs.union(_pairs_of_small_tiles(split, min_percent)).distinct()
+        links = stored(_confirmed(pairs, sets, min_percent), "links")
+        if not links.isEmpty():
+            labels = _merged(labels, links)
 
     return outlines.select("id", "n", "same").join(equal, "same", "left").join(
         labels.withColumnRenamed("id", "node"), "node", "left").select(

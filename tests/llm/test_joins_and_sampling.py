@@ -51,9 +51,10 @@ def _classes(rows, size, percent):
     return {i: (len(s), top(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("size, percent, block", [(3, 90, 300_000), (5, 80, 300)])
+@pytest.mark.parametrize("size, percent, block", [(3, 90, 2000), (5, 80, 3)])
 def test_join_finds_every_link_of_an_all_pairs_comparison(spark, monkeypatch, size, percent, block):
-    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)  # the smaller one cuts tiles into many blocks
+    monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(ngram_join, "SMALL_TILE", min(block, 50))  # the smaller one cuts tiles into many blocks
     rng = random.Random(5)
     texts = [None, "", " \n", "one", "One", "two words", "two\twords", " ", "a b c", "a b c d"]
     for length in (9, 12, 20, 40, 80, 200):
