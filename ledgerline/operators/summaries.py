@@ -25,8 +25,8 @@ def monthly_summary(ledger: Ledger) -> DataFrame:
     Transactions are attributed by their own user_id; those of unknown users are
     ignored. A user without transactions keeps one row with NULL year and month,
     zero totals and counts, and a NULL net balance. NULL dates form their own row.
-    Income and expense totals are 0 when no row of that type has an amount; the
-    net balance is NULL when no row at all has one.
+    Rows of the other type add 0 to a total, and NULL amounts add nothing, so a total
+    is NULL when all of the month's rows are of its type and none has an amount.
     """
     t = ledger.transactions
     # First pass: one row per (user, month, type, category). This is also where
@@ -39,8 +39,8 @@ def monthly_summary(ledger: Ledger) -> DataFrame:
         "category_id",
     ).agg(F.sum("amount").alias("amount"))
     per_month = per_category.groupBy("user_id", "year", "month").agg(
-        F.coalesce(money.money_sum(money.amount_if(money.is_income())), money.zero_sum()).alias("total_income"),
-        F.coalesce(money.money_sum(money.amount_if(money.is_expense())), money.zero_sum()).alias("total_expense"),
+        money.money_sum(F.when(money.is_income(), F.col("amount")).otherwise(money.zero_sum())).alias("total_income"),
+        money.money_sum(F.when(money.is_expense(), F.col("amount")).otherwise(money.zero_sum())).alias("total_expense"),
         money.money_sum(money.signed_amount()).alias("net_balance"),
         F.count(F.when(money.is_income(), F.col("category_id"))).alias("income_categories_count"),
         F.count(F.when(money.is_expense(), F.col("category_id"))).alias("expense_categories_count"),

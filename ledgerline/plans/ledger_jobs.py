@@ -43,7 +43,14 @@ def open_ledger(store: VersionedStore, base: Ledger | None = None) -> Ledger:
                   audit=table("audit_log", schemas.AUDIT_LOG, "audit"))
 
 
-def _publish_changes(spark: SparkSession, path: str, out: str | None, job: str, replay) -> DataFrame:
+def highest_transaction_id(store: VersionedStore, transactions: DataFrame) -> int:
+    """The highest id that a transaction has or once had, as far as the store knows of deleted ones."""
+    snapshot = store.latest()
+    known = snapshot.meta.get("highest_transaction_id", 0) if snapshot else 0
+    return max(known, changes.max_id(transactions, "transaction_id"))
+
+
+def _publish_changes(spark: SparkSession, path: str, out: str | None, job: str, replay, meta: dict | None = None) -> DataFrame:
     feed = read_table(spark, path, "transaction_feed")
     store = _store(spark, out, job)
     ledger = open_ledger(store, base=load_ledger(spark, path))
@@ -53,13 +60,16 @@ def _publish_changes(spark: SparkSession, path: str, out: str | None, job: str,
     if version.base is None or "audit_log" not in version.base.tables:
         version.reference("audit_log", [table_path(path, "transaction_audit_log")], schemas.AUDIT_LOG)
     version.write("audit_log", result.audit_rows(changes.max_id(ledger.audit, "audit_id")), append=True)
-    snapshot = version.commit({"job": job})
+    # Ids that the feed inserts and deletes again aren't in the new table, but count as given.
+    highest = max(highest_transaction_id(store, ledger.transactions), changes.max_id(
+        feed.where("op = 'INSERT'"), "transaction_id"))
+    snapshot = version.commit({"job": job, "highest_transaction_id": highest} | (meta or {}))
     return snapshot.read("transactions").select(*TXN_COLUMNS)
 
 
-def apply_change_feed(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def apply_change_feed(spark: SparkSession, path: str, out: str | None = None, meta: dict | None = None) -> DataFrame:
     """Replay the whole change feed; publish the final table and the extended audit log together."""
-    return _publish_changes(spark, path, out, "apply_change_feed", changes.apply_change_feed)
+    return _publish_changes(spark, path, out, "apply_change_feed", changes.apply_change_feed, meta)
 
 
 def update_transactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -115,7 +125,8 @@ def category_rollup_totals(spark: SparkSession, path: str) -> DataFrame:
     return hierarchy.category_rollup_totals(ledger.categories, ledger.transactions)
 
 
-def ingest_landing_transactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def ingest_landing_transactions(spark: SparkSession, path: str, out: str | None = None,
+                                meta: dict | None = None) -> DataFrame:
     """Validate the landing lines, quarantine the bad ones and append the good ones with INSERT audit rows.
 
     The whole batch is validated and written to the quarantine before anything
@@ -126,7 +137,7 @@ def ingest_landing_transactions(spark: SparkSession, path: str, out: str | None
     lines = read_table(spark, path, "transaction_landing")
     store = _store(spark, out, "ingest_landing_transactions")
     ledger = open_ledger(store, base=load_ledger(spark, path))
-    max_txn = changes.max_id(ledger.transactions, "transaction_id")
+    max_txn = highest_transaction_id(store, ledger.transactions)
 
     staged = store.begin()
     staged.write("landing_results", landing.ingest_landing(lines, ledger.users, ledger.categories, max_txn))
@@ -143,7 +154,9 @@ def ingest_landing_transactions(spark: SparkSession, path: str, out: str | None
     version.write("transactions", new_rows, append=True)
     audit_rows = landing.insert_audit_rows(new_rows, changes.max_id(ledger.audit, "audit_id"))
     version.write("audit_log", audit_rows, append=True)
-    version.commit({"job": "ingest_landing_transactions", "stage": "appended"})
+    highest = max(max_txn, changes.max_id(new_rows, "transaction_id"))
+    version.commit({"job": "ingest_landing_transactions", "stage": "appended", "highest_transaction_id": highest}
+                   | (meta or {}))
     return results.select("line_id", "status", "reasons", "transaction_id", "amount", "transaction_date", "type")
 
 

@@ -100,6 +100,31 @@ REPORT_REQUESTS = _schema(
     ("granularity", T.StringType()),
 )
 
+NEW_USERS = _schema(
+    ("line_id", T.LongType()),
+    ("received_at", TS),
+    ("username", T.StringType()),
+    ("email", T.StringType()),
+    ("full_name", T.StringType()),
+    ("registration_date", TS),
+    ("last_login", TS),
+    ("is_active", T.BooleanType()),
+)
+
+CATEGORY_CHANGES = _schema(
+    ("line_id", T.LongType()),
+    ("received_at", TS),
+    ("op", T.StringType()),
+    ("category_id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("name", T.StringType()),
+    ("description", T.StringType()),
+    ("type", T.StringType()),
+    ("parent_category_id", T.LongType()),
+    ("parent_line_id", T.LongType()),
+    ("is_active", T.BooleanType()),
+)
+
 # Stored table name -> declared schema.
 TABLES = {
     "ledger_users": USERS,
@@ -109,6 +134,8 @@ TABLES = {
     "transaction_feed": CHANGE_FEED,
     "transaction_landing": LANDING,
     "report_requests": REPORT_REQUESTS,
+    "new_users": NEW_USERS,
+    "category_changes": CATEGORY_CHANGES,
 }
 
 # Allowed values of the enumerated columns, in declared order.

@@ -18,6 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Metadata that a version takes over from the one before unless it is given anew: the highest transaction
+# id ever given, and the finished stages of a job that publishes several versions.
+LASTING = ("highest_transaction_id", "stages")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -138,6 +142,10 @@ class PendingVersion:
             "partitioned": bool(partition_by),
         }
 
+    def read(self, name: str) -> DataFrame:
+        """A table as this version will hold it."""
+        return Snapshot(self.store.spark, self.number, self.tables).read(name)
+
     def reference(self, name: str, paths: list[str], schema: T.StructType) -> None:
         """Make table `name` consist of existing Parquet folders, without copying them."""
         self.tables[name] = {"parts": list(paths), "schema": json.loads(schema.json()), "partitioned": False}
@@ -149,12 +157,14 @@ class PendingVersion:
                 self.tables[name] = self.base.tables[name]
 
     def commit(self, meta: dict | None = None) -> Snapshot:
+        meta = dict(meta or {})
         if self.base is not None:
             self.carry(*self.base.tables.keys())
-        doc = {"version": self.number, "tables": self.tables, "meta": meta or {}}
+            meta = {k: v for k, v in self.base.meta.items() if k in LASTING} | meta
+        doc = {"version": self.number, "tables": self.tables, "meta": meta}
         fs, p = _fs(self.store.spark, self.store._manifest_dir())
         fs.mkdirs(p)
         if self.number in self.store.versions():
             raise RuntimeError(f"version {self.number} of {self.store.root} was published by another writer")
         _write_text(self.store.spark, f"{self.store._manifest_dir()}/{self.number}.json", json.dumps(doc))
-        return Snapshot(self.store.spark, self.number, self.tables, meta or {})
+        return Snapshot(self.store.spark, self.number, self.tables, meta)
