@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import new_run_dir
 from ledgerline.sources.ledger import load_ledger, read_table, stream_table, table_path
 from ledgerline.sources.store import VersionedStore
-from ledgerline.streaming import change_feed, landing
+from ledgerline.streaming import change_feed, landing, summary
 
 
 def stream_change_feed(spark: SparkSession, path: str, out: str | None = None,
@@ -37,3 +37,16 @@ def stream_admit_landing(spark: SparkSession, path: str, out: str | None = None,
         f"{out}/sink", f"{out}/checkpoint")
     query.awaitTermination()
     return landing.read_tagged(spark, f"{out}/sink").select(*landing.OUTPUT_COLUMNS)
+
+
+def stream_monthly_summary(spark: SparkSession, path: str, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the monthly summary current from the change feed as a stream; returns the last one published."""
+    out = out or new_run_dir(spark, "stream_monthly_summary")
+    ledger = load_ledger(spark, path)
+    store = VersionedStore(spark, f"{out}/state")
+    summary.init_summary(store, ledger.transactions, ledger.users)
+    query = summary.run_summary_stream(
+        stream_table(spark, path, "transaction_feed", max_files_per_trigger), store, f"{out}/checkpoint")
+    query.awaitTermination()
+    return store.latest().read("summary")

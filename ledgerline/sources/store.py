@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Metadata that a version takes over from the one before unless it is given anew: the highest transaction
@@ -66,10 +66,19 @@ class Snapshot:
         parts = entry["parts"]
         if not parts:
             return self.spark.createDataFrame([], schema)
+        if "buckets" in entry:
+            return self.spark.read.schema(schema).parquet(*parts)
         # Parts may differ in how they are partitioned, so each is read from its own root.
         return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p).select(*schema.names)
                                               for p in parts])
 
+    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
+        """Only the rows of some buckets of a table that was written by `write_buckets`."""
+        entry = self.tables[name]
+        schema = T.StructType.fromJson(entry["schema"])
+        parts = [entry["buckets"][str(b)] for b in buckets if str(b) in entry["buckets"]]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
     def parts(self, name: str) -> list:
         return list(self.tables[name]["parts"])
 
@@ -142,10 +151,32 @@ class PendingVersion:
             "partitioned": bool(partition_by),
         }
 
+    def write_buckets(self, name: str, df: DataFrame, bucket: Column, buckets: list[int]) -> None:
+        """Replace some buckets of table `name` by the rows of `df`, and keep its other buckets as they are.
+
+        `bucket` gives the number of each row's bucket, which must be one of `buckets`.
+        """
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("_bucket", bucket).repartition(max(1, len(buckets)), "_bucket").write.mode(
+            "errorifexists").partitionBy("_bucket").parquet(path)
+        entry = self.tables.get(name) or (self.base.tables.get(name) if self.base else None) or {"buckets": {}}
+        held = {b: part for b, part in entry["buckets"].items() if int(b) not in set(buckets)}
+        fs, folder = _fs(self.store.spark, path)
+        for status in fs.listStatus(folder):
+            found = status.getPath().getName()
+            if found.startswith("_bucket="):
+                held[found.removeprefix("_bucket=")] = f"{path}/{found}"
+        self.tables[name] = {"parts": list(held.values()), "buckets": held, "schema": json.loads(df.schema.json()),
+                             "partitioned": False}
+
     def read(self, name: str) -> DataFrame:
         """A table as this version will hold it."""
         return Snapshot(self.store.spark, self.number, self.tables).read(name)
 
+    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
+        """Some buckets of a table as this version will hold it."""
+        return Snapshot(self.store.spark, self.number, self.tables).read_buckets(name, buckets)
+
     def reference(self, name: str, paths: list[str], schema: T.StructType) -> None:
         """Make table `name` consist of existing Parquet folders, without copying them."""
         self.tables[name] = {"parts": list(paths), "schema": json.loads(schema.json()), "partitioned": False}
