@@ -6,10 +6,12 @@ new one. A store that already has versions is built on, otherwise the tables in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import category_updates, changes, migration, new_rows, summaries
+from ledgerline.operators import category_updates, changes, history, merging, migration, new_rows, summaries
 from ledgerline.plans import ledger_jobs
 from ledgerline.plans.ledger_jobs import open_ledger
 from ledgerline.session import new_run_dir
@@ -111,3 +113,25 @@ def refresh_ledger(spark: SparkSession, path: str, out: str | None = None) -> Da
         if name not in done:
             stage(spark, path, store.root, {"stages": [*done, name]})
     return summaries.monthly_summary(open_ledger(store, base=load_ledger(spark, path)))
+
+
+def merge_duplicates(spark: SparkSession, path: str, out: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Publish the ledger with merged accounts and categories, and which ones went into which."""
+    store = VersionedStore(spark, out or new_run_dir(spark, "merge_duplicates"))
+    merged, users, categories = merging.merge_duplicates(load_ledger(spark, path), now or dt.datetime.now().replace(microsecond=0))
+    version = store.begin()
+    for name, rows in {"users": merged.users, "categories": merged.categories, "transactions": merged.transactions,
+                       "audit_log": merged.audit, "merged_users": users, "merged_categories": categories}.items():
+        version.write(name, rows)
+    return version.commit({"job": "merge_duplicates"}).read("transactions").select(
+        "transaction_id", "user_id", "category_id", "amount", "transaction_date", "description", "type")
+
+
+def restore_transactions(spark: SparkSession, path: str, out: str | None = None,
+                         moment: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Publish the transactions as they stood before a past moment, beside the current ones."""
+    store, ledger = VersionedStore(spark, out or new_run_dir(spark, "restore_transactions")), load_ledger(spark, path)
+    version = store.begin()
+    version.write("restored_transactions", history.restore_transactions(
+        ledger.transactions, ledger.audit, ledger.categories, moment))
+    return version.commit({"job": "restore_transactions", "moment": moment.isoformat()}).read("restored_transactions")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import listings, summaries
+from ledgerline.operators import history, listings, peers, summaries
 from ledgerline.sources.ledger import load_ledger
 
 # The user whose listings the standard jobs show: the shared household book.
@@ -57,3 +57,17 @@ def table_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def recent_audit(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return listings.recent_audit(load_ledger(spark, path), n)
+
+
+def category_totals_history(spark: SparkSession, path: str) -> DataFrame:
+    return history.category_totals_history(load_ledger(spark, path).audit)
+
+
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    ledger = load_ledger(spark, path)
+    return history.account_statements(ledger.transactions, ledger.users)
+
+
+def spending_vs_peers(spark: SparkSession, path: str) -> DataFrame:
+    ledger = load_ledger(spark, path)
+    return peers.spending_vs_peers(ledger.transactions, ledger.categories)
