@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerline.plans import ledger_jobs, quality, reports, requests, streams, views
+from ledgerline.plans import ledger_jobs, maintenance, quality, reports, requests, streams, views
 
-MODULES = (views, reports, quality, requests, ledger_jobs, streams)
+MODULES = (views, reports, quality, requests, ledger_jobs, maintenance, streams)
 
 
 def available_jobs() -> dict:

@@ -272,7 +272,43 @@ SCHEMAS = {
         ("line_id", "bigint"), ("received_at", "timestamp_ntz"), ("status", "string"),
         ("reasons", "array<string>"),
     ],
+    "insert_users": [
+        ("line_id", "bigint"), ("status", "string"), ("reasons", "array<string>"), ("user_id", "bigint"),
+        ("registration_date", "timestamp_ntz"), ("is_active", "boolean"),
+    ],
+    "insert_categories": [
+        ("line_id", "bigint"), ("status", "string"), ("reasons", "array<string>"), ("category_id", "bigint"),
+        ("parent_category_id", "bigint"), ("type", "string"), ("is_active", "boolean"),
+    ],
+    "update_categories": [
+        ("line_id", "bigint"), ("category_id", "bigint"), ("status", "string"), ("reasons", "array<string>"),
+    ],
+    "migrate_ledger": [
+        ("table_name", "string"), ("row_id", "bigint"), ("status", "string"), ("reasons", "array<string>"),
+    ],
+    "merge_duplicates": [
+        ("transaction_id", "bigint"), ("user_id", "bigint"), ("category_id", "bigint"), ("amount", "decimal(12,2)"),
+        ("transaction_date", "timestamp_ntz"), ("description", "string"), ("type", "string"),
+    ],
+    "restore_transactions": [
+        ("transaction_id", "bigint"), ("user_id", "bigint"), ("category_id", "bigint"), ("amount", "decimal(12,2)"),
+        ("transaction_date", "timestamp_ntz"), ("description", "string"), ("type", "string"),
+    ],
+    "category_totals_history": [
+        ("category_id", "bigint"), ("year", "int"), ("month", "int"), ("change", "decimal(22,2)"),
+        ("closing_total", "decimal(22,2)"),
+    ],
+    "account_statements": [
+        ("user_id", "bigint"), ("transaction_id", "bigint"), ("transaction_date", "timestamp_ntz"),
+        ("signed_amount", "decimal(12,2)"), ("balance_after", "decimal(22,2)"),
+    ],
+    "spending_vs_peers": [
+        ("category_id", "bigint"), ("year", "int"), ("month", "int"), ("total_amount", "decimal(22,2)"),
+        ("peer_count", "bigint"), ("median_amount", "double"), ("share_below", "double"),
+    ],
 }
+for same_as_summary in ("refresh_ledger", "stream_monthly_summary"):
+    SCHEMAS[same_as_summary] = SCHEMAS["monthly_summary"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
