@@ -1,40 +1,22 @@
 """Near-duplicate documents by min-max hashing of their word shingles.
 
 Both the minimum and the maximum of every hash function over a document's shingles are kept, which
-gives two signature values for one evaluation. Bands of six values bring similar documents together,
-and every link that counts is confirmed on the full shingle sets.
-
-Groups of copies may be very large, so pairs inside a group are never listed. Equal sets are one node.
-In each round, every member of a bucket is compared with one member chosen at random, and what links
-is merged. After a few rounds a bucket of true copies is one component and needs no further work;
-only pairs that are still in different components are then compared one by one.
+gives two signature values for one evaluation. Documents that agree in a band of six values meet, and
+every link that counts is confirmed on the full shingle sets; see `similar_sets`.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.components import connected_components
-from ledgerline.llm.hashing import WordHashes, chain
-from ledgerline.llm.workers import arrow_udf
-from ledgerline.session import stored
+from ledgerline.llm.hashing import chain
+from ledgerline.llm.similar_sets import group_similar
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, BAND_VALUES = 32, 6
-# Rounds in which bucket members meet one random member, before the remaining pairs are compared.
-RANDOM_ROUNDS = 4
-# Members that one document is compared with in such a round, out of those it meets in its buckets.
-MET_IN_ROUND = 4
-# Largest bucket whose pairs are listed for comparison.
-SMALL_BUCKET = 50
-# Ids of this number are sent to every task at most; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 _FUNCTIONS = BANDS * BAND_VALUES // 2
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, _FUNCTIONS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -43,24 +25,7 @@ _OFFSETS = np.random.default_rng(8).integers(0, 1 << 32, _FUNCTIONS, np.uint32)
 # together less often than values of different functions.
 _ORDER = np.arange(2 * _FUNCTIONS).reshape(BAND_VALUES, BANDS).T
 _ORDER = np.hstack([_ORDER[:, :BAND_VALUES // 2], np.roll(_ORDER[:, BAND_VALUES // 2:], 1, axis=0)])
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SHINGLES_AT_ONCE = 4096
-# A sketch keeps four bits of each signature value, 16 values in each 64-bit number.
-_CELLS = 0x1111111111111111
-_SKETCH_NUMBERS = 2 * _FUNCTIONS // 16
-_SKETCH = [f"s{i}" for i in range(_SKETCH_NUMBERS)]
-
-
-def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the runs of `size` words between ASCII white space, A-Z lower-cased.
-
-    Fewer words are one run; without words there is none.
-    """
-    h = hashes.of((text or "").encode().translate(_LOWER).split())
-    size = min(size, len(h))
-    if not size:
-        return h
-    return np.unique(chain(*[h[i:len(h) - size + 1 + i] for i in range(size)]))
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -75,83 +40,11 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.concatenate((low, high))
 
 
-def _fingerprint(text: str | None, size: int, hashes: WordHashes) -> dict:
-    found = shingles(text, size, hashes)
+def band_keys(found: np.ndarray) -> np.ndarray:
+    """A key for each band of the signature; none without shingles."""
     if not len(found):
-        return {"n": 0}
-    values = signature(found).astype(np.uint64)
-    bands = values[_ORDER]
-    keys = chain(np.arange(BANDS, dtype=np.uint64), *bands.T)
-    cells = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(60)).reshape(-1, 16)
-    sketch = np.bitwise_or.reduce(cells << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1)
-    return {"n": len(found), "same": hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-            "bands": keys.view(np.int64), "sketch": sketch.view(np.int64)}
-
-
-def _unlike_cells(a: str, b: str):
-    """Number of signature values that differ, as far as the sketches tell."""
-    total = F.lit(0)
-    for s in _SKETCH:
-        x = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(_CELLS)))
-    return total
-
-
-def _may_link(a: str, b: str, percent: int):
-    """Neither the set sizes nor the sketches (four standard deviations off) rule the link out."""
-    values, unlike = 2 * _FUNCTIONS, (1 - percent / 100) * 15 / 16
-    most = values * unlike + 4 * (values * unlike * (1 - unlike)) ** 0.5
-    sizes = F.least(F.col(f"{a}.n"), F.col(f"{b}.n")) * 100 >= F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n")) * percent
-    return sizes & (_unlike_cells(a, b) <= F.lit(int(most) + 1))
-
-
-def _similar(a: str, b: str, percent: int):
-    """The full shingle sets are similar enough."""
-    common = F.size(F.array_intersect(a, b))
-    return common * 100 >= (F.size(a) + F.size(b) - common) * percent
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (id, met) that are linked, as (a, b) with a < b."""
-    pairs = pairs.select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
-    with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
-    with_b = with_a.join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
-    return with_b.where(_similar("found_a", "found_b", percent)).select("a", "b")
-
-
-def _links_to_met(entries: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of members to the one that their bucket meets in this round.
-
-    Of the many that a document may meet, the likeliest of each of a few shares is enough for a round.
-    """
-    met = about.select(F.col("id").alias("met"), F.col("x").alias("y"))
-    pairs = entries.where("id != met").select("id", "met").distinct().join(about, "id").join(met, "met").where(
-        (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
-    pairs = pairs.groupBy("id", F.pmod(F.xxhash64("met"), F.lit(MET_IN_ROUND)).alias("share")).agg(
-        F.min_by("met", _unlike_cells("x", "y")).alias("met"))
-    return _confirmed(pairs, sets, percent)
-
-
-def _remaining_links(entries: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every link between members of a bucket that are still in different components.
-
-    A small bucket gives a few pairs for each member, which then meet their shingle sets. In a large
-    one the members carry their sets, so that only true links ever leave the join; a pair is compared
-    in the first bucket it shares.
-    """
-    apart = (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent)
-    small = entries.where(F.col("members") <= SMALL_BUCKET).join(about, "id").select("key", "x")
-    pairs = small.join(small.withColumnRenamed("x", "y"), "key").where(apart).select(
-        F.col("x.id").alias("id"), F.col("y.id").alias("met"))
-    large = entries.where(F.col("members") > SMALL_BUCKET).join(about, "id").join(sets, "id").select(
-        "key", "band", "x", F.struct("bands", "found").alias("p"))
-    other = large.select("key", F.col("x").alias("y"), F.col("p").alias("q"))
-    met_before = F.arrays_overlap(F.slice("p.bands", 1, F.col("band")), F.slice("q.bands", 1, F.col("band")))
-    links = large.join(other, "key").where(apart & ~met_before & _similar("p.found", "q.found", percent)).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    return _confirmed(pairs, sets, percent).union(links).distinct()
+        return found
+    return chain(np.arange(BANDS, dtype=np.uint64), *signature(found).astype(np.uint64)[_ORDER].T)
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,57 +56,5 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     `kept` marks that document. Null and empty texts have no shingles and no links. Ids are expected
     to be unique; rows repeated as a whole are each returned, with the same result.
     """
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
-
-    @arrow_udf("struct<n: bigint, same: binary, bands: array<bigint>, sketch: array<bigint>>")
-    def fingerprint(column: pa.Array) -> pa.Array:
-        hashes = WordHashes()
-        return pa.array([_fingerprint(t.as_py(), shingle_words, hashes) for t in column], pa.struct([
-            ("n", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64())),
-            ("sketch", pa.list_(pa.int64()))]))
-
-    @arrow_udf("array<bigint>")
-    def shingle_set(column: pa.Array) -> pa.Array:
-        hashes = WordHashes()
-        return pa.array([shingles(t.as_py(), shingle_words, hashes).view(np.int64) for t in column],
-                        pa.list_(pa.int64()))
-
-    prints = stored(texts.select("id", fingerprint("text").alias("f")).select("id", "f.*"), "fingerprints")
-    groups = prints.where(F.col("n") > 0).groupBy("same").agg(F.min("id").alias("node"))
-    nodes = prints.join(groups.select(F.col("node").alias("id")).distinct(), "id", "left_semi").where(F.col("n") > 0)
-    postings = nodes.select("id", F.posexplode("bands").alias("band", "key"))
-    shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-    entries = stored(postings.join(shared, "key", "left_semi"), "entries")
-    candidates = stored(nodes.join(entries.select("id").distinct(), "id", "left_semi").select(
-        "id", "n", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)]), "candidates")
-    wanted = candidates.select("id")
-    if wanted.count() <= BROADCAST_IDS:  # one number each, so that the texts need no shuffle
-        wanted = F.broadcast(wanted)
-    sets = stored(texts.join(wanted, "id", "left_semi").select("id", shingle_set("text").alias("found")), "shingles")
-
-    labels = candidates.select("id", F.col("id").alias("component"))
-    for step in range(RANDOM_ROUNDS + 1):
-        split = entries.join(labels, "id").groupBy("key").agg(
-            F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("members"),
-            F.min_by("id", F.xxhash64("id", F.lit(step))).alias("met")).where(F.col("first") != F.col("last"))
-        unsettled = entries.join(split.drop("first", "last"), "key")
-        about = candidates.join(labels, "id").select("id", F.struct("id", "component", "n", *_SKETCH).alias("x"))
-        if step < RANDOM_ROUNDS:
-            links = stored(_links_to_met(unsettled, about, sets, min_percent), "links")
-        else:
-            full = candidates.select("id", "bands").join(sets, "id")
-            links = stored(_remaining_links(stored(unsettled, "entries"), about, full, min_percent), "links")
-        if links.isEmpty():
-            continue
-        ends = links.join(labels.select(F.col("id").alias("a"), F.col("component").alias("p")), "a").join(
-            labels.select(F.col("id").alias("b"), F.col("component").alias("q")), "b")
-        merged = connected_components(ends.select(F.col("p").alias("a"), F.col("q").alias("b")).where("a != b"))
-        labels = stored(labels.join(merged.withColumnRenamed("component", "merged").withColumnRenamed(
-            "node", "component"), "component", "left").select("id", F.coalesce("merged", "component").alias("component")),
-            "labels")
-
-    return prints.select("id", "n", "same").join(groups, "same", "left").join(
-        labels.withColumnRenamed("id", "node"), "node", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "node", "id").alias("component_id")).withColumn(
-        "kept", F.col(id_col) == F.col("component_id"))
+    groups = group_similar(documents, band_keys, id_col, text_col, shingle_words, min_percent)
+    return groups.withColumn("kept", F.col(id_col) == F.col("component_id"))

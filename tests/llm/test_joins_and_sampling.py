@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from ledgerline.llm import bpe, jobs, ngram_join, resampling, token_alignment
+from ledgerline.llm import bpe, jobs, ngram_join, resampling, similar_sets, token_alignment
 
 TEXTS = "doc_id bigint, text string, rank string"  # the last column clashes with a result's name
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -53,8 +53,8 @@ def _classes(rows, size, percent):
 
 @pytest.mark.parametrize("size, percent, block", [(3, 90, 2000), (5, 80, 3)])
 def test_join_finds_every_link_of_an_all_pairs_comparison(spark, monkeypatch, size, percent, block):
-    monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", block)
-    monkeypatch.setattr(ngram_join, "SMALL_TILE", min(block, 50))  # the smaller one cuts tiles into many blocks
+    monkeypatch.setattr(similar_sets, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(similar_sets, "SMALL_TILE", min(block, 50))  # the smaller one cuts tiles into many blocks
     rng = random.Random(5)
     texts = [None, "", " \n", "one", "One", "two words", "two\twords", " ", "a b c", "a b c d"]
     for length in (9, 12, 20, 40, 80, 200):
