@@ -1,18 +1,18 @@
 """Serving a whole table of report requests in one distributed job.
 
-Instead of a loop over requests, each request is expanded into the rows it
-needs (its days, or its user's categories) and joined with facts aggregated to
-one row per (user or category, day): the join never touches raw transactions,
-so a hot user or category contributes at most one row per day.
+Totals over a range of days are the difference of two running totals: what was booked before the day after
+the range, less what was booked before the range. Transactions are added up once to a row per user (or
+category) and day, and each request looks up two of the running totals by their day. So the cost follows
+the requests plus the transactions, however many requests ask for the same user or for long ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
-from ledgerline.functions.dates import in_days
+from ledgerline.functions.dates import in_days, week_sunday
 from ledgerline.operators.guards import GRANULARITIES, TXN_TYPE_OPTIONS
 from ledgerline.operators.keys import dangling_keys, small_side
 from ledgerline.operators.timeseries import period_key
@@ -58,27 +58,52 @@ def served_monthly_reports(requests: DataFrame, ledger: Ledger) -> DataFrame:
     return _known_user(kind, ledger).where(F.col("report_year").isNotNull() & F.col("report_month").isNotNull())
 
 
+def with_range_totals(ranges: DataFrame, daily: DataFrame, key: str, totals: list[str]) -> DataFrame:
+    """Each row of `ranges` with the totals of its key from its `first_day` to its `last_day`, both included.
+
+    `daily` has a row per key and `_day`, with the columns `totals`. Only days that some range starts or ends
+    at are looked up, each once, so a key has at most a few rows per calendar day to run through. Totals are 0
+    where nothing was booked.
+    """
+    starts = F.unix_date("first_day")
+    ends = F.unix_date("last_day") + 1
+    asked = ranges.select(key, starts.alias("_at")).union(ranges.select(key, ends.alias("_at"))).distinct()
+    booked = daily.withColumn("_at", F.unix_date("_day")).drop("_day")
+    earlier = Window.partitionBy(key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    before = booked.withColumn("_asked", F.lit(False)).unionByName(
+        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True).select(
+        key, "_at", "_asked", *[F.sum(c).over(earlier).alias(c) for c in totals]).where("_asked").drop("_asked")
+
+    def at(day: str) -> DataFrame:
+        return before.select(key, F.col("_at").alias(day), *[F.col(c).alias(f"{day}{c}") for c in totals])
+
+    found = ranges.withColumns({"_start": starts, "_end": ends}).join(at("_start"), [key, "_start"], "left").join(
+        at("_end"), [key, "_end"], "left")
+    return found.select(*ranges.columns, *[
+        (F.coalesce(f"_end{c}", F.lit(0)) - F.coalesce(f"_start{c}", F.lit(0))).alias(c) for c in totals])
+
+
 def category_totals_for_requests(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Per served category_totals request, each of the user's categories with its total and count."""
-    served = served_category_totals(requests, ledger).select("request_id", "user_id", "start_date", "end_date",
-                                                             "txn_type")
+    served = served_category_totals(requests, ledger).select(
+        "request_id", "user_id", F.col("start_date").alias("first_day"), F.col("end_date").alias("last_day"), "txn_type")
     cats = ledger.categories.select("user_id", "category_id", F.col("name").alias("category_name"),
                                     F.col("type").alias("category_type"))
     wanted = served.join(cats, "user_id").where(
         (F.col("txn_type") == "both") | (F.col("category_type") == F.col("txn_type")))
-    facts = _date_envelope(ledger.transactions, served, "start_date", "end_date")
-    daily = facts.groupBy(
-        "category_id", F.col("type").alias("_type"), F.to_date("transaction_date").alias("_day")
-    ).agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    cond = (
-        (wanted.category_id == daily.category_id)
-        & (daily._day >= wanted.start_date) & (daily._day <= wanted.end_date)
-        & ((wanted.txn_type == "both") | (daily._type == wanted.txn_type))
-    )
-    matched = wanted.join(daily, cond, "left").select(wanted["*"], "_sum", "_n")
-    return matched.groupBy("request_id", "category_id", "category_name", "category_type").agg(
-        F.coalesce(money.money_sum(F.col("_sum")), money.zero_sum()).alias("total_amount"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("transaction_count"),
+    facts = _date_envelope(ledger.transactions, served, "first_day", "last_day")
+    counted = {"both": F.lit(True), "income": money.is_income(), "expense": money.is_expense()}
+    daily = facts.groupBy("category_id", F.to_date("transaction_date").alias("_day")).agg(
+        *[F.sum(money.amount_if(own)).alias(f"{kind}_amount") for kind, own in counted.items()],
+        *[F.count(F.when(own, 1)).alias(f"{kind}_count") for kind, own in counted.items()])
+    found = with_range_totals(wanted, daily, "category_id", [f"{k}_{v}" for v in ("amount", "count") for k in counted])
+
+    def asked_for(value: str) -> Column:
+        return F.coalesce(*[F.when(F.col("txn_type") == kind, F.col(f"{kind}_{value}")) for kind in counted])
+
+    return found.groupBy("request_id", "category_id", "category_name", "category_type").agg(
+        money.money_sum(asked_for("amount")).alias("total_amount"),
+        F.sum(asked_for("count")).cast("bigint").alias("transaction_count"),
     )
 
 
@@ -100,22 +125,30 @@ GROUP BY s.request_id, c.category_id, c.name, c.type
 """
 
 
+def _periods(served: DataFrame) -> DataFrame:
+    """A row per request and period that meets its dates, cut to the days within them."""
+    day, start, end = F.col("_from"), F.col("start_date"), F.col("end_date")
+    weekly, monthly = F.col("granularity") == "weekly", F.col("granularity") == "monthly"
+    begins = (F.when(weekly, F.sequence(week_sunday(start), end, F.expr("INTERVAL 7 DAYS")))
+              .when(monthly, F.sequence(F.trunc(start, "month"), end, F.expr("INTERVAL 1 MONTH")))
+              .otherwise(F.sequence(start, end)))
+    last = F.when(weekly, F.date_add(day, 6)).when(monthly, F.last_day(day)).otherwise(day)
+    return served.withColumn("_from", F.explode(begins)).select(
+        "request_id", "user_id", "granularity", F.greatest(day, start).alias("first_day"),
+        F.least(last, end).alias("last_day"))
+
+
 def balance_over_time_for_requests(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Per served balance_over_time request, the gap-filled series at its granularity."""
     served = served_balances(requests, ledger).select("request_id", "user_id", "granularity", "start_date",
                                                       "end_date")
-    days = served.select("request_id", "user_id", "granularity",
-                         F.explode(F.sequence("start_date", "end_date")).alias("_day"))
-    days = days.withColumn("period_key", period_key(F.col("granularity"), F.col("_day")))
     facts = _date_envelope(ledger.transactions, served, "start_date", "end_date")
     daily = facts.groupBy("user_id", F.to_date("transaction_date").alias("_day")).agg(*money.flow_sums())
-    return days.join(daily, ["user_id", "_day"], "left").groupBy("request_id", "granularity", "period_key").agg(
-        F.min("_day").alias("period_start"),
-        F.max("_day").alias("period_end"),
-        F.coalesce(money.money_sum(F.col("income")), money.zero_sum()).alias("income"),
-        F.coalesce(money.money_sum(F.col("expense")), money.zero_sum()).alias("expense"),
-        F.coalesce(money.money_sum(F.col("net_balance")), money.zero_sum()).alias("net_balance"),
-    )
+    flows = ["income", "expense", "net_balance"]
+    found = with_range_totals(_periods(served), daily, "user_id", flows)
+    return found.groupBy("request_id", "granularity", period_key(F.col("granularity"), F.col("first_day")).alias(
+        "period_key")).agg(F.min("first_day").alias("period_start"), F.max("last_day").alias("period_end"),
+                           *[money.money_sum(F.col(c)).alias(c) for c in flows])
 
 
 def monthly_reports_for_requests(ledger: Ledger, requests: DataFrame, n: int = 10) -> DataFrame:
@@ -151,20 +184,20 @@ def monthly_reports_for_requests(ledger: Ledger, requests: DataFrame, n: int = 1
             F.coalesce(F.col("total_amount"), money.zero_sum()).alias("total_amount"),
             F.coalesce(F.col("transaction_count"), F.lit(0).cast("bigint")).alias("transaction_count"),
         )))
-    # Requested months first (the request set is broadcast when its size allows), then the
-    # category existence check on distinct keys, the per-request cut, and names for the kept rows.
-    wanted = small_side(served.select("request_id", "user_id", "report_year", "report_month"))
-    picked = t.select("transaction_id", "user_id", "category_id", "amount", "type", "transaction_date", "description",
-                      "report_year", "report_month").where(F.col("category_id").isNotNull()).join(
-        wanted, ["user_id", "report_year", "report_month"])
+    # The largest transactions are picked once per requested user and month, whose set is broadcast when its
+    # size allows, and only these few are given to the requests that ask for them.
+    month = ["user_id", "report_year", "report_month"]
+    picked = t.select("transaction_id", "category_id", "amount", "type", "transaction_date", "description",
+                      *month).where(F.col("category_id").isNotNull()).join(
+        small_side(served.select(*month).distinct()), month, "left_semi")
     lost = small_side(dangling_keys(picked.select("category_id"), [ledger.categories.select("category_id")]))
-    candidates = picked.join(lost, "category_id", "left_anti")
-    order = Window.partitionBy("request_id").orderBy(F.col("amount").desc_nulls_last(), F.col("transaction_id"))
+    order = Window.partitionBy(*month).orderBy(F.col("amount").desc_nulls_last(), F.col("transaction_id"))
+    largest = picked.join(lost, "category_id", "left_anti").withColumn(
+        "position", F.row_number().over(order)).where(F.col("position") <= n)
     names = ledger.categories.select("category_id", F.col("name").alias("category_name"))
-    top = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).join(
-        names, "category_id").select(
-        "request_id", "user_id", "report_year", "report_month", "position", "transaction_id", "amount", "type",
-        "transaction_date", "description", "category_name")
+    top = served.join(largest.join(names, "category_id"), month).select(
+        "request_id", *month, "position", "transaction_id", "amount", "type", "transaction_date", "description",
+        "category_name")
     sections.append(("top_transactions", top))
     out = None
     for label, df in sections:

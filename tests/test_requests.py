@@ -1,7 +1,5 @@
 """Serving the request table in one job equals serving each request alone."""
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from ledgerline.operators import guards, reports, requests, timeseries
@@ -51,8 +49,6 @@ def test_monthly_report_requests_equal_single_reports(spark):
         for section in ("header", "income_by_category", "expense_by_category", "top_transactions"):
             a = mine.where(F.col("section") == section)
             b = single.where(F.col("section") == section)
-            assert a.count() == b.count(), section
-            total = "net_balance" if section == "header" else ("amount" if section == "top_transactions" else "total_amount")
-            sa = a.agg(F.sum(total)).first()[0] or Decimal(0)
-            sb = b.agg(F.sum(total)).first()[0] or Decimal(0)
-            assert sa == sb, section
+            # Served rows carry the month that was asked for in every section.
+            same = [c for c in b.columns if c not in ("report_year", "report_month")]
+            assert sorted(map(str, a.select(*same).collect())) == sorted(map(str, b.select(*same).collect())), section
