@@ -1,11 +1,9 @@
 """Category trees of any depth: ancestor paths, cycles and subtree totals.
 
-Paths are grown one parent step per iteration by a join of the still-open
-paths with the parent links; each iteration is one distributed join, and the
-loop ends when no path is open, so the number of iterations is the depth of the
-deepest chain (a path closes at a root, a missing parent or a repeated node).
-Each step is checkpointed (in the session's checkpoint directory), which cuts
-the lineage and lets the loop test for open paths without recomputing.
+Every category starts with a path of itself alone. In each step an open path is continued by the whole path
+that its next ancestor has by then, so that paths double in length and the number of joins grows with the
+logarithm of the deepest chain. A path closes at a root, a missing parent or a repeated category; roots are
+closed from the start and never joined on. Each step is written to the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
-from ledgerline.session import shared_dir
+from ledgerline.session import stored
 
 
 def _links(categories: DataFrame) -> DataFrame:
@@ -29,40 +27,31 @@ def category_paths(categories: DataFrame) -> DataFrame:
     itself), end_reason ('root', 'missing_parent' or 'cycle'), and closing_id,
     the id that would have repeated for a cycle (NULL otherwise).
     """
-    spark = categories.sparkSession
-    shared_dir(spark)
-    links = _links(categories)
-    state = links.select(
-        F.col("_node").alias("category_id"), F.array(F.col("_node")).alias("path"), F.col("_next").alias("parent"),
-    )
-    finished = []
-    while True:
-        probe = state.join(links, state.parent == links._node, "left")
-        end_reason = (
-            F.when(F.col("parent").isNull(), F.lit("root"))
-            .when(F.col("_node").isNull(), F.lit("missing_parent"))
-            .when(F.array_contains(F.col("path"), F.col("parent")), F.lit("cycle"))
-        )
-        # Materialised once per step: both the closed and the open paths read it.
-        probe = probe.withColumn("end_reason", end_reason).checkpoint()
-        finished.append(probe.where(F.col("end_reason").isNotNull()).select(
-            "category_id", "path", "end_reason",
-            F.when(F.col("end_reason") == "cycle", F.col("parent")).alias("closing_id"),
-        ))
-        state = probe.where(F.col("end_reason").isNull()).select(
-            "category_id", F.concat(F.col("path"), F.array(F.col("parent"))).alias("path"),
-            F.col("_next").alias("parent"),
-        )
-        if state.isEmpty():
-            break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select(
+    state = _links(categories).select(
+        F.col("_node").alias("category_id"), F.array("_node").alias("path"), F.col("_next").alias("next"),
+        F.when(F.col("_next").isNull(), F.lit("root")).alias("end_reason"), F.lit(None).cast("bigint").alias("closing_id"))
+    state = stored(state, "paths")
+    while not state.where("next IS NOT NULL").isEmpty():
+        onward = state.select(F.col("category_id").alias("next"), F.col("path").alias("_path"), F.col("next").alias("_next"),
+                              F.col("end_reason").alias("_reason"), F.col("closing_id").alias("_closing"))
+        # The first category ahead that the path already holds closes it.
+        met = F.when(F.arrays_overlap("path", "_path"),
+                     F.get(F.filter("_path", lambda node: F.array_contains("path", node)), F.lit(0)))
+        missing, looped = F.col("_path").isNull(), F.col("_met").isNotNull()
+        longer = state.where("next IS NOT NULL").join(onward, "next", "left").withColumn("_met", met).select(
+            "category_id",
+            F.when(missing, F.col("path"))
+            .when(looped, F.concat("path", F.slice("_path", F.lit(1), F.array_position("_path", F.col("_met")).cast("int") - 1)))
+            .otherwise(F.concat("path", "_path")).alias("path"),
+            F.when(~looped, F.col("_next")).alias("next"),
+            F.when(missing, F.lit("missing_parent")).when(looped, F.lit("cycle")).otherwise(F.col("_reason")).alias("end_reason"),
+            F.coalesce("_met", "_closing").alias("closing_id"))
+        state = stored(state.where("next IS NULL").unionByName(longer), "paths")
+    return state.select(
         "category_id",
         F.element_at("path", -1).alias("top_category_id"),
         (F.size("path") - 1).cast("int").alias("depth"),
-        F.col("path").cast("array<bigint>").alias("path"),
+        "path",
         "end_reason",
         "closing_id",
     )

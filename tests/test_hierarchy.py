@@ -55,3 +55,14 @@ def test_rollup_totals_match_walk(spark):
         assert r.own_total == own.get(r.category_id, Decimal("0"))
         assert r.subtree_total == subtree.get(r.category_id, Decimal("0"))
         assert r.subtree_count == subcount.get(r.category_id, 0)
+
+
+def test_long_chains_close_after_few_steps(spark):
+    """A chain of 300 to a root, one of 300 into a loop of seven, one to a missing parent, and many under one root."""
+    links = {i: i - 1 for i in range(2, 301)} | {1: None}
+    links |= {1000 + i: 1000 + (i + 1) % 7 for i in range(7)} | {2000: 1003} | {2000 + i: 1999 + i for i in range(1, 300)}
+    links |= {3001: 3000, 3002: 3001} | {4000 + i: 1 for i in range(200)}
+    categories = spark.createDataFrame(list(links.items()), "category_id BIGINT, parent_category_id BIGINT")
+    got = {r.category_id: (list(r.path), r.end_reason) for r in hierarchy.category_paths(categories).collect()}
+    assert got == {k: (list(path), reason) for k, (path, reason) in ancestor_paths(links).items()}
+    assert hierarchy.category_paths(categories.limit(0)).isEmpty()
