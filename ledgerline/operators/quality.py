@@ -320,11 +320,15 @@ def tag_transaction_rows(rows: DataFrame, users: DataFrame, categories: DataFram
     so the rows themselves are never shuffled for a lookup and keep their
     multiplicity.
     """
-    ids = rows.select("transaction_id")
-    if existing_ids is not None:
-        ids = ids.unionByName(existing_ids.select("transaction_id"))
-    repeated = small_side(ids.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(
-        F.col("_copies") > 1).select("transaction_id", F.lit(True).alias("_dup")))
+    ids = rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies"))
+    if existing_ids is None:
+        taken = ids.where("_copies > 1").select("transaction_id")
+    else:
+        # The stored ids are only probed with those of the batch, never grouped.
+        ids = small_side(ids)
+        taken = ids.where("_copies > 1").select("transaction_id").union(
+            existing_ids.select("transaction_id").join(ids, "transaction_id", "left_semi")).distinct()
+    repeated = small_side(taken.withColumn("_dup", F.lit(True)))
     lost_users = small_side(dangling_keys(rows.select("user_id"), [users.select("user_id")]).withColumn(
         "_no_user", F.lit(True)))
     lost_cats = small_side(dangling_keys(rows.select("category_id"), [categories.select("category_id")]).withColumn(
