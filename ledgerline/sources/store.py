@@ -76,7 +76,7 @@ class Snapshot:
         """Only the rows of some buckets of a table that was written by `write_buckets`."""
         entry = self.tables[name]
         schema = T.StructType.fromJson(entry["schema"])
-        parts = [entry["buckets"][str(b)] for b in buckets if str(b) in entry["buckets"]]
+        parts = [part for b in buckets for part in entry["buckets"].get(str(b), [])]
         return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
 
     def parts(self, name: str) -> list:
@@ -151,22 +151,25 @@ class PendingVersion:
             "partitioned": bool(partition_by),
         }
 
-    def write_buckets(self, name: str, df: DataFrame, bucket: Column, buckets: list[int]) -> None:
+    def write_buckets(self, name: str, df: DataFrame, bucket: Column, buckets: list[int],
+                      append: bool = False) -> None:
         """Replace some buckets of table `name` by the rows of `df`, and keep its other buckets as they are.
 
-        `bucket` gives the number of each row's bucket, which must be one of `buckets`.
+        `bucket` gives the number of each row's bucket, which must be one of `buckets`. With append=True
+        the rows are added to what these buckets hold.
         """
         path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
         df.withColumn("_bucket", bucket).repartition(max(1, len(buckets)), "_bucket").write.mode(
             "errorifexists").partitionBy("_bucket").parquet(path)
         entry = self.tables.get(name) or (self.base.tables.get(name) if self.base else None) or {"buckets": {}}
-        held = {b: part for b, part in entry["buckets"].items() if int(b) not in set(buckets)}
+        held = {b: parts for b, parts in entry["buckets"].items() if append or int(b) not in set(buckets)}
         fs, folder = _fs(self.store.spark, path)
         for status in fs.listStatus(folder):
             found = status.getPath().getName()
             if found.startswith("_bucket="):
-                held[found.removeprefix("_bucket=")] = f"{path}/{found}"
-        self.tables[name] = {"parts": list(held.values()), "buckets": held, "schema": json.loads(df.schema.json()),
+                number = found.removeprefix("_bucket=")
+                held[number] = [*held.get(number, []), f"{path}/{found}"]
+        self.tables[name] = {"parts": [part for parts in held.values() for part in parts], "buckets": held, "schema": json.loads(df.schema.json()),
                              "partitioned": False}
 
     def read(self, name: str) -> DataFrame:

@@ -1,127 +1,69 @@
 """Keep the transactions table and audit log current from the change feed read as a stream.
 
-The state lives in a versioned store, one version per micro-batch, published
-atomically by its manifest:
-
-* `base`: the stored transactions reduced to one row per id (written once);
-* `feed_log`: every distinct feed row seen so far (appended per batch);
-* `overlay`: the replayed final state of each id a batch touched, with a
-  `present` flag and the `batch_id` (appended per batch);
-* `feed_audit`: the audit rows of the effective changes of those ids,
-  audit_id = base + seq, with the `batch_id` (appended per batch).
-
-An id's current state and audit rows are those of the latest batch that
-touched it, so a batch writes only what it recomputed, and compact_state()
-folds the appended history back to one state per id when it grows.
-
-For each micro-batch, seqs already in the feed log are dropped, and the ids the
-new rows touch are replayed again from their base row over their whole feed
-history in seq order. So the result equals one batch replay of the whole feed
-whatever the split into micro-batches, even when a seq arrives after a later
-one, and a redelivered seq or a re-run batch after a restart changes nothing.
-The current table is base minus touched ids plus their present latest state.
+A versioned store holds one version per micro-batch, published atomically by its manifest. The transactions
+as they stand are kept as `state` describes. Beside them, `feed_audit` holds an audit row for each effective
+change of the feed, audit_id = base + seq. A micro-batch adds its own; where a late seq made the history of a
+transaction be replayed, its audit rows are replaced. So the result equals one replay of the whole feed, and
+a seq delivered again, or a batch run again after a restart, changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.operators import changes
-from ledgerline.operators.keys import small_side
 from ledgerline.sources import schemas
 from ledgerline.sources.store import Snapshot, VersionedStore
+from ledgerline.streaming import state
 
-TXN_COLUMNS = list(schemas.TRANSACTIONS.fieldNames())
-BATCH = T.StructField("batch_id", T.LongType(), True)
-OVERLAY = T.StructType(schemas.TRANSACTIONS.fields + [T.StructField("present", T.BooleanType(), True), BATCH])
-FEED_AUDIT = T.StructType(schemas.AUDIT_LOG.fields + [BATCH])
 
-
-def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame, audit_path: list[str]) -> Snapshot:
+def init_state(store: VersionedStore, transactions: DataFrame, audit: DataFrame, audit_path: list[str],
+               rows_per_bucket: int = state.ROWS_PER_BUCKET) -> Snapshot:
     """Create version 0 of the stream state, unless the store already has one."""
     latest = store.latest()
     if latest is not None:
         return latest
     version = store.begin()
-    version.write("base", changes.reduce_stored(transactions))
-    # Empty tables are manifests entries without parts; nothing is written for them.
-    version.reference("feed_log", [], schemas.CHANGE_FEED)
-    version.reference("overlay", [], OVERLAY)
-    version.reference("feed_audit", [], FEED_AUDIT)
+    buckets = state.write_first_state(version, transactions, rows_per_bucket)
+    version.write_buckets("feed_audit", store.spark.createDataFrame([], schemas.AUDIT_LOG),
+                          state.bucket_of("transaction_id", buckets), list(range(buckets)))
     version.reference("stored_audit", audit_path, schemas.AUDIT_LOG)
-    return version.commit({"batch_id": -1, "audit_id_base": changes.max_id(audit, "audit_id")})
+    return version.commit({"batch_id": -1, "buckets": buckets, "audit_id_base": changes.max_id(audit, "audit_id")})
 
 
 def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of feed rows; a batch id already applied is skipped."""
     current = store.latest()
-    if current.meta.get("batch_id", -1) >= batch_id:
+    if current.meta["batch_id"] >= batch_id:
         return
-    arriving = changes.distinct_feed(batch.select(*schemas.CHANGE_FEED.fieldNames()))
-    # The log is probed with the batch's seqs (a small, size-checked set), never shuffled whole.
-    batch_seqs = small_side(arriving.select("seq"))
-    seen = current.read("feed_log").select("seq").join(batch_seqs, "seq", "left_semi")
-    new_rows = arriving.join(seen, "seq", "left_anti")
     version = store.begin()
-    version.write("feed_log", new_rows, append=True)
-    feed_log = _read_parts(store.spark, version.tables["feed_log"])
-    new_seqs = version.tables["feed_log"]["parts"][-1]
-    touched = small_side(
-        store.spark.read.schema(schemas.CHANGE_FEED).parquet(new_seqs).select("transaction_id").distinct())
-    if touched.isEmpty():
-        version.commit({**current.meta, "batch_id": batch_id})
-        return
-    history = feed_log.join(touched, "transaction_id", "left_semi")
-    base = current.read("base").join(touched, "transaction_id", "left_semi")
-    replay = changes.replay_changes(base, history, reduced=True, touched=touched)
-    stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-    version.write("overlay", replay.touched_final.select(*TXN_COLUMNS, "present", stamp), append=True)
-    version.write("feed_audit", replay.audit_rows(current.meta["audit_id_base"]).select("*", stamp), append=True)
-    version.commit({**current.meta, "batch_id": batch_id})
-
-
-def _read_parts(spark: SparkSession, entry: dict) -> DataFrame:
-    schema = T.StructType.fromJson(entry["schema"])
-    return spark.read.schema(schema).parquet(*entry["parts"]) if entry["parts"] else spark.createDataFrame([], schema)
-
-
-def _latest_batches(overlay: DataFrame) -> DataFrame:
-    """Per touched id, the latest batch that recomputed it."""
-    return overlay.groupBy("transaction_id").agg(F.max("batch_id").alias("batch_id"))
-
-
-def current_overlay(snapshot: Snapshot) -> DataFrame:
-    """The latest state of every touched id (one row per id, with `present`)."""
-    overlay = snapshot.read("overlay")
-    return overlay.join(_latest_batches(overlay), ["transaction_id", "batch_id"], "left_semi")
-
-
-def current_feed_audit(snapshot: Snapshot) -> DataFrame:
-    """The audit rows of the feed, each id's from the latest batch that recomputed it."""
-    latest = _latest_batches(snapshot.read("overlay"))
-    return snapshot.read("feed_audit").join(latest, ["transaction_id", "batch_id"], "left_semi")
+    step = state.advance(current, version, batch)
+    if step is not None:
+        rows, in_order = step.replay.audit_rows(current.meta["audit_id_base"]), step.late.isEmpty()
+        if not in_order:
+            rows = rows.unionByName(current.read_buckets("feed_audit", step.touched).join(
+                step.late, "transaction_id", "left_anti"))
+        version.write_buckets("feed_audit", rows, state.bucket_of("transaction_id", current.meta["buckets"]),
+                              step.touched, append=in_order)
+    version.commit(current.meta | {"batch_id": batch_id})
 
 
 def current_table(snapshot: Snapshot) -> DataFrame:
     """The transactions table as of a state version."""
-    overlay = current_overlay(snapshot)
-    base = snapshot.read("base").join(overlay.select("transaction_id"), "transaction_id", "left_anti")
-    return base.select(*TXN_COLUMNS).unionByName(overlay.where(F.col("present")).select(*TXN_COLUMNS))
+    return snapshot.read("state").where("present").select(*state.TXN_COLUMNS)
 
 
 def current_audit(snapshot: Snapshot) -> DataFrame:
     """The audit log as of a state version: the stored log plus the feed's audit rows."""
-    return snapshot.read("stored_audit").unionByName(current_feed_audit(snapshot).drop("batch_id"))
+    return snapshot.read("stored_audit").unionByName(snapshot.read("feed_audit"))
 
 
 def compact_state(store: VersionedStore) -> Snapshot:
-    """Fold the appended overlay and feed audit to each id's latest batch, as a new version."""
+    """Join what micro-batches appended to the feed log and its audit rows to one part per bucket, as a new version."""
     current = store.latest()
-    version = store.begin()
-    version.write("overlay", current_overlay(current))
-    version.write("feed_audit", current_feed_audit(current))
+    version, buckets = store.begin(), current.meta["buckets"]
+    for name in ("feed_log", "feed_audit"):
+        version.write_buckets(name, current.read(name), state.bucket_of("transaction_id", buckets), list(range(buckets)))
     return version.commit(dict(current.meta))
 
 

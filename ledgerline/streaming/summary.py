@@ -1,17 +1,13 @@
 """Keep every user's monthly summary current from the change feed read as a stream.
 
-The state lives in a versioned store, one version per micro-batch. Its tables are cut into buckets, so
-that a micro-batch reads and writes only the buckets that its rows fall in:
+A versioned store holds one version per micro-batch. Beside the transactions as they stand (see `state`) it
+has these tables, cut into buckets of users, so that a micro-batch opens only those that its rows fall in:
 
-* `state`: each transaction as it stands, with `present` and the last seq that was applied to it;
-* `stored` and `feed_log`: the transactions as they were before the feed, and every feed row so far;
 * `cells`: per user, month, type and category the number of transactions, of amounts, and their sum;
 * `users` and `summary`: the accounts, and the published summary of each.
 
 A changed transaction is taken out of the cell it was counted in and added to the one it belongs to now,
-so nothing is left behind where it was. Feed rows that arrive in order are applied to the current state.
-Only for transactions with a seq that is not above their last one, late or delivered again, the whole
-history is read and replayed, so that neither the split into micro-batches nor restarts change the result.
+so nothing is left behind where it was.
 """
 
 from __future__ import annotations
@@ -20,24 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
-from ledgerline.operators import changes
-from ledgerline.operators.keys import small_side
 from ledgerline.session import stored
-from ledgerline.sources import schemas
 from ledgerline.sources.store import Snapshot, VersionedStore
+from ledgerline.streaming import state
 
-# Stored transactions in a bucket, on average.
-ROWS_PER_BUCKET = 2_000_000
 CELL = ["user_id", "year", "month", "type", "category_id"]
-TXN_COLUMNS = schemas.TRANSACTIONS.fieldNames()
-
-
-def _bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
-
-
-def _touched(rows: DataFrame, column: str, buckets: int) -> list[int]:
-    return sorted(r[0] for r in rows.select(_bucket(column, buckets)).distinct().collect())
 
 
 def to_cells(transactions: DataFrame, weight: int) -> DataFrame:
@@ -78,21 +61,16 @@ def summarise_cells(cells: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def init_summary(store: VersionedStore, transactions: DataFrame, users: DataFrame,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> Snapshot:
+                 rows_per_bucket: int = state.ROWS_PER_BUCKET) -> Snapshot:
     """Create the state before the first feed row, unless the store already has one."""
     latest = store.latest()
     if latest is not None:
         return latest
-    buckets = max(4, -(-transactions.count() // rows_per_bucket))
-    every, version = list(range(buckets)), store.begin()
-    by_id, by_user = _bucket("transaction_id", buckets), _bucket("user_id", buckets)
-    version.write_buckets("stored", changes.reduce_stored(transactions), by_id, every)
-    rows = version.read("stored")
-    version.write_buckets("state", rows.withColumns({"present": F.lit(True), "last_seq": F.lit(None).cast("bigint")}),
-                          by_id, every)
-    version.write_buckets("feed_log", store.spark.createDataFrame([], schemas.CHANGE_FEED), by_id, every)
+    version = store.begin()
+    buckets = state.write_first_state(version, transactions, rows_per_bucket)
+    every, by_user = list(range(buckets)), state.bucket_of("user_id", buckets)
     version.write_buckets("users", users, by_user, every)
-    version.write_buckets("cells", to_cells(rows, 1), by_user, every)
+    version.write_buckets("cells", to_cells(version.read("stored"), 1), by_user, every)
     version.write_buckets("summary", summarise_cells(version.read("cells"), version.read("users")), by_user, every)
     return version.commit({"batch_id": -1, "buckets": buckets})
 
@@ -103,38 +81,17 @@ def apply_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
     if current.meta["batch_id"] >= batch_id:
         return
     buckets, version = current.meta["buckets"], store.begin()
-    by_id, by_user = _bucket("transaction_id", buckets), _bucket("user_id", buckets)
-    arriving = stored(changes.distinct_feed(batch.select(*schemas.CHANGE_FEED.fieldNames())), "arriving")
-    touched = _touched(arriving, "transaction_id", buckets)
-    if not touched:
+    by_user = state.bucket_of("user_id", buckets)
+    step = state.advance(current, version, batch)
+    if step is None:
         version.commit(current.meta | {"batch_id": batch_id})
         return
-    ids = small_side(arriving.groupBy("transaction_id").agg(F.min("seq").alias("first_seq")))
-    state = current.read_buckets("state", touched)
-    before = stored(state.join(ids, "transaction_id"), "before")
-    late = small_side(before.where("first_seq <= last_seq").select("transaction_id"))
-    if not late.isEmpty():
-        log = current.read_buckets("feed_log", touched).join(late, "transaction_id", "left_semi")
-        arriving = stored(arriving.join(log.select("seq"), "seq", "left_anti"), "arriving")
-        feed = arriving.unionByName(log)
-        base = before.where("present").join(late, "transaction_id", "left_anti").select(*TXN_COLUMNS).unionByName(
-            current.read_buckets("stored", touched).join(late, "transaction_id", "left_semi"))
-    else:
-        feed, base = arriving, before.where("present").select(*TXN_COLUMNS)
-    last = feed.groupBy("transaction_id").agg(F.max("seq").alias("last_seq"))
-    replayed = changes.replay_changes(base, feed, reduced=True).touched_final
-    after = stored(replayed.join(last, "transaction_id").select(*TXN_COLUMNS, "present", "last_seq"), "after")
-    # A late transaction whose rows were all delivered before keeps its state.
-    kept = state.join(small_side(after.select("transaction_id")), "transaction_id", "left_anti")
-    version.write_buckets("state", kept.unionByName(after), by_id, touched)
-    version.write_buckets("feed_log", current.read_buckets("feed_log", touched).unionByName(arriving), by_id, touched)
-
-    moved = before.join(after.select("transaction_id"), "transaction_id", "left_semi").where("present")
-    delta = to_cells(moved, -1).unionByName(to_cells(after.where("present"), 1))
+    moved = step.before.join(step.after.select("transaction_id"), "transaction_id", "left_semi").where("present")
+    delta = to_cells(moved, -1).unionByName(to_cells(step.after.where("present"), 1))
     # Cells that nothing entered or left in the end are untouched; an edited amount keeps the number of rows.
     delta = stored(delta.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in ("n", "amounts")], money.money_sum(
         F.col("amount")).alias("amount")).where("n != 0 OR amounts != 0 OR amount != 0"), "delta")
-    owners = _touched(delta, "user_id", buckets)
+    owners = state.touched_buckets(delta, "user_id", buckets)
     if owners:
         version.write_buckets("cells", merged_cells(current.read_buckets("cells", owners).unionByName(delta)), by_user, owners)
         cells = version.read_buckets("cells", owners)

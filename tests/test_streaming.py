@@ -102,7 +102,23 @@ def test_compaction_keeps_the_state(spark, scratch):
     change_feed.apply_batch(store, feed.where(F.col("seq") <= seqs[cut]), 1)
     before = (_rows(change_feed.current_table(store.latest())), _rows(change_feed.current_audit(store.latest())))
     compacted = change_feed.compact_state(store)
-    assert compacted.read("overlay").count() == compacted.read("overlay").select("transaction_id").distinct().count()
+    for name in ("feed_log", "feed_audit"):
+        assert all(len(parts) == 1 for parts in compacted.tables[name]["buckets"].values())
     assert (_rows(change_feed.current_table(compacted)), _rows(change_feed.current_audit(compacted))) == before
     batch = changes.apply_change_feed(ledger.transactions, feed)
     assert before[0] == _rows(batch.table)
+
+
+def test_a_batch_in_order_opens_only_its_buckets(spark, scratch):
+    source = data_dir("sf0.001")
+    ledger = load_ledger(spark, source)
+    feed = changes.distinct_feed(read_table(spark, source, "transaction_feed"))
+    store = VersionedStore(spark, f"{scratch}/state")
+    before = change_feed.init_state(store, ledger.transactions, ledger.audit, [f"{source}/transaction_audit_log.parquet"],
+                                    rows_per_bucket=100).tables
+    change_feed.apply_batch(store, feed.where("op = 'INSERT'").orderBy("seq").limit(1), 0)
+    after = store.latest().tables
+    for name in ("state", "feed_log", "feed_audit"):
+        numbers = before[name]["buckets"].keys() | after[name]["buckets"].keys()
+        assert sum(before[name]["buckets"].get(b) != after[name]["buckets"].get(b) for b in numbers) <= 1
+    assert len(before["state"]["buckets"]) > 1
