@@ -2,8 +2,8 @@
 
 A multinomial logistic regression over word n-grams tells licence families from ordinary text. It learns
 from licence names in the phrases that grant a licence, from the notices that works carry, and, as its
-unknown class, from names in other phrases and a sample of the documents' own paragraphs. How sure it must
-be follows from its scores on further such paragraphs. A predicted family counts only if the paragraph
+unknown class, from names in other phrases and all of the documents' own ordinary paragraphs. How sure it
+must be follows from its scores on all those paragraphs. A predicted family counts only if the paragraph
 also holds one of that family's names, or most of one of its notices with the words that tell it apart.
 
 Every line is a paragraph, and so is every block between blank lines, since notices are often wrapped.
@@ -74,14 +74,12 @@ GRANTS = ("Licensed under {}.", "Released under the {}.", "Distributed under the
 MENTIONS = ("The {} is a popular choice.", "We compared the {} with other texts.", "Is the {} right for my project?",
             "She wrote about the history of the {}.")
 UNKNOWN = "unknown"
-# Ordinary paragraphs to learn from, and as many again to set the threshold, chosen by hash.
-BACKGROUND_PARAGRAPHS = 2_000
+# What all ordinary paragraphs weigh together, whatever their number, where an example weighs 1.
+ORDINARY_WEIGHT = 2_000
 # Share of ordinary paragraphs that may pass the threshold before names and notices are compared.
 FALSE_ALARMS = 0.001
 # Share of a notice's words and word pairs that a paragraph must hold.
 NOTICE_SHARE = 0.8
-# Commonest n-grams to learn weights for. Others have none, so that no rare word can pass for a licence's.
-FEATURES = 1 << 14
 # What starts or ends the lines of comments.
 _COMMENT_SIGNS = r"(?m)^[ \t]*(?:<!--|//+|/?\*+/?|#+|--+|;+|%+|>+)[ \t]*|[ \t]*(?:\*+/|-->|\*+)[ \t]*$"
 _WORD_SPLIT = r"[^\p{L}\p{N}.-]+|[.-]+(?=[^\p{L}\p{N}]|$)"
@@ -103,7 +101,7 @@ def _grams() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=_WORD_SPLIT),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, array_distinct(concat(words, pairs)) AS grams FROM __THIS__"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
     ])
 
 
@@ -113,7 +111,7 @@ def _references(spark: SparkSession) -> DataFrame:
     rows = spark.createDataFrame(rows + [(f, text, list(telling)) for f, text, telling in NOTICES],
                                  "family string, paragraph string, telling array<string>")
     return stored(_grams().fit(rows).transform(rows).select(
-        "family", F.col("grams").alias("reference"), F.coalesce("telling", "grams").alias("needed")), "references")
+        "family", F.array_distinct("grams").alias("reference"), F.coalesce("telling", "grams").alias("needed")), "references")
 
 
 def _examples() -> list[tuple[str, str]]:
@@ -124,42 +122,50 @@ def _examples() -> list[tuple[str, str]]:
         (family, text) for family, text, _ in NOTICES for _ in GRANTS]
 
 
-def train_license_model(documents: DataFrame, text_col: str = "text",
-                        background: int = BACKGROUND_PARAGRAPHS) -> LicenseModel:
-    """Learn from names, notices and up to 2 * `background` distinct paragraphs of the documents.
+def _ordinary(documents: DataFrame, reader: PipelineModel, text_col: str) -> DataFrame:
+    """(features, n): how many distinct ordinary paragraphs have these features.
 
-    Blocks with a word that licences use may be notices and are left out of that sample.
+    Blocks with a word that licences use may be notices and are left out.
+    """
+    blocks = documents.select(F.explode(F.split(text_col, r"\R\s*\R")).alias("block")).where(~F.col("block").rlike(_MARKS))
+    paragraphs = blocks.select(F.explode(F.split("block", r"\R")).alias("paragraph")).where(F.trim("paragraph") != "")
+    return stored(reader.transform(paragraphs).groupBy("features").agg(
+        F.count_distinct(F.xxhash64("paragraph")).alias("n")), "paragraphs")
+
+
+def train_license_model(documents: DataFrame, text_col: str = "text") -> LicenseModel:
+    """Learn from names, notices and every distinct ordinary paragraph of the documents.
+
+    Features are the n-grams of names, notices and phrases, so that no other word can pass for a licence's.
+    Paragraphs with the same features count as one row with their number as its weight.
     """
     spark = documents.sparkSession
     families = (UNKNOWN, *sorted(NAMES))
-    # A share by hash that shrinks as documents grow in number leaves little to make distinct.
-    share = max(1, documents.count() // background)
-    blocks = documents.select(F.explode(F.split(text_col, r"\R\s*\R")).alias("block")).where(~F.col("block").rlike(_MARKS))
-    sample = stored(blocks.select(F.explode(F.split("block", r"\R")).alias("paragraph")).where(
-        (F.trim("paragraph") != "") & (F.pmod(F.xxhash64("paragraph", F.lit(2)), F.lit(share)) == 0)).distinct().orderBy(F.xxhash64("paragraph"), "paragraph").limit(
-        2 * background), "paragraphs")
-    part = F.pmod(F.xxhash64("paragraph", F.lit(1)), F.lit(2))
     examples = spark.createDataFrame([(text, float(families.index(f)), 1.0) for f, text in _examples()],
-                                     "paragraph string, label double, weight double")
-    ordinary = sample.where(part == 0)
-    weight = background / max(1, ordinary.count())  # few documents make notices no likelier
-    rows = examples.union(ordinary.select("paragraph", F.lit(0.0), F.lit(weight))).coalesce(1)
-    pipeline = Pipeline(stages=[
-        *_grams().getStages(),
-        CountVectorizer(inputCol="grams", outputCol="features", vocabSize=FEATURES, minDF=2, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.0001, elasticNetParam=0.5, maxIter=60, weightCol="weight",
-                           standardization=False),
-    ]).fit(rows)
-    model = LicenseModel(families, pipeline, 0.0, _references(spark))
-    scores = _scored(sample.where(part == 1), model).approxQuantile("confidence", [1 - FALSE_ALARMS], 0.0)
-    return LicenseModel(families, pipeline, max([0.5, *scores]), model.references)
+                                     "paragraph string, label double, weight double").coalesce(1)
+    reader = Pipeline(stages=[
+        *_grams().getStages(), CountVectorizer(inputCol="grams", outputCol="features", minDF=2, binary=True)]).fit(examples)
+    ordinary = _ordinary(documents, reader, text_col)
+    weight = ORDINARY_WEIGHT / (ordinary.agg(F.sum("n")).first()[0] or 1)  # few documents make notices no likelier
+    classifier = LogisticRegression(
+        family="multinomial", regParam=0.0001, elasticNetParam=0.5, maxIter=60, weightCol="weight", standardization=False,
+    ).fit(reader.transform(examples).select("features", "label", "weight").union(
+        ordinary.select("features", F.lit(0.0), F.col("n") * weight)))
+    # Rounded, so that few distinct values are left to rank.
+    score = F.round(1 - vector_to_array("probability")[0], 4)
+    threshold = classifier.transform(ordinary).agg(F.percentile(score, 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    return LicenseModel(families, PipelineModel([*reader.stages, classifier]), max(0.5, threshold or 0.0),
+                        _references(spark))
 
 
 def _scored(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """Rows with their n-grams, the likeliest family and the probability that they are a notice at all."""
+    """Rows with their n-grams, the likeliest family and the probability that they are a notice at all.
+
+    It is rounded, since the last digits of what is learned depend on the order in which partitions are added up.
+    """
     out = model.pipeline.transform(rows).withColumn("chances", vector_to_array("probability"))
     known = F.slice("chances", 2, len(model.families) - 1)
-    return out.select(*rows.columns, "grams", (1 - F.col("chances")[0]).alias("confidence"), F.element_at(
+    return out.select(*rows.columns, "grams", F.round(1 - F.col("chances")[0], 6).alias("confidence"), F.element_at(
         F.lit(list(model.families[1:])), F.array_position(known, F.array_max(known)).cast("int")).alias("family"))
 
 

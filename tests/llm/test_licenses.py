@@ -40,6 +40,22 @@ def test_families_are_told_apart(spark):
     assert licenses.find_licenses(docs.limit(0), model).count() == 0
 
 
+def test_every_ordinary_paragraph_is_learned_from(spark):
+    # Made up for the test: four pieces of notices that say nothing of a licence, among thousands of other lines.
+    pieces = [
+        "use in source and binary forms, with or without modification, are permitted provided that the following",
+        "to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "to any person obtaining a copy of this software and associated documentation files, to deal in the Software",
+        "This program is free software: you can redistribute it and/or modify it under the terms",
+    ]
+    lines = [f"w{i} w{i * i}" for i in range(6000)]
+    docs = spark.createDataFrame([("\n".join(lines[i::100] + pieces[i:i + 1]),) for i in range(100)], "text string")
+    model = licenses.train_license_model(docs)
+    scored = model.pipeline.transform(spark.createDataFrame([(p,) for p in pieces], "paragraph string"))
+    assert [(licenses.UNKNOWN, *sorted(licenses.NAMES))[int(r.prediction)] for r in scored.collect()] == [
+        licenses.UNKNOWN] * len(pieces)
+
+
 def test_every_name_and_notice_has_a_mark():
     texts = [n for names in licenses.NAMES.values() for n in names] + [text for _, text, _ in licenses.NOTICES]
     assert [t for t in texts if not re.search(licenses._MARKS, t)] == []
